@@ -90,8 +90,9 @@ def multipolygon_from_geojson(text: Column | str) -> Column:
     type, or coordinates of the wrong depth give null.
     """
     text = F.col(text) if isinstance(text, str) else text
-    head = F.from_json(text, "type string, coordinates string")
-    coords = head["coordinates"]
+    head = F.from_json(text, "type string, coordinates string, _corrupt string",
+                       {"columnNameOfCorruptRecord": "_corrupt"})
+    coords = F.when(head["_corrupt"].isNull(), head["coordinates"])
     multi = F.from_json(coords, MULTIPOLYGON)
     single = F.from_json(coords, POLYGON)
     geom = (F.when(head["type"] == "MultiPolygon", multi)

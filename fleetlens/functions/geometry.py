@@ -19,7 +19,7 @@ POLYGON = T.ArrayType(RING)
 MULTIPOLYGON = T.ArrayType(POLYGON)
 
 _NUM = r"[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?"
-_POINT_RE = rf"^\s*(?i:POINT)\s*\(\s*({_NUM})\s+({_NUM})\s*\)\s*$"
+_POINT_RE = r"^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$"
 
 
 def point_from_wkt(wkt: Column | str) -> Column:
@@ -28,11 +28,9 @@ def point_from_wkt(wkt: Column | str) -> Column:
     Null, malformed or non-numeric text gives null for both coordinates.
     """
     wkt = F.col(wkt) if isinstance(wkt, str) else wkt
-    matched = wkt.rlike(_POINT_RE)
-    lon = F.when(matched, F.regexp_extract(wkt, _POINT_RE, 1).try_cast("double"))
-    lat = F.when(matched, F.regexp_extract(wkt, _POINT_RE, 2).try_cast("double"))
-    ok = lon.isNotNull() & lat.isNotNull()
-    return F.struct(F.when(ok, lon).alias("lon"), F.when(ok, lat).alias("lat"))
+    lon = F.regexp_extract(wkt, _POINT_RE, 1).try_cast("double")
+    lat = F.regexp_extract(wkt, _POINT_RE, 2).try_cast("double")
+    return F.struct(F.when(lat.isNotNull(), lon).alias("lon"), F.when(lon.isNotNull(), lat).alias("lat"))
 
 
 def with_point(df, location: str = "location"):

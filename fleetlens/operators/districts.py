@@ -33,10 +33,10 @@ def latest_district_counts(obs: DataFrame, index: DataFrame) -> DataFrame:
     return rank_districts(district_counts(latest_snapshot(obs), index, CONTAINS))
 
 
-def district_counts_with_calendar(obs: DataFrame, index: DataFrame) -> DataFrame:
-    """Newest snapshot per district, boundary points included, with the snapshot's
-    weekday and ``HH:mm:ss`` clock time (UTC, no zone shift)."""
-    counted = (assign_districts(latest_snapshot(obs), index, COVERS)
+def district_counts_with_calendar(latest: DataFrame, index: DataFrame) -> DataFrame:
+    """Per district of the given (newest) snapshot rows, boundary points included,
+    with the snapshot's weekday and ``HH:mm:ss`` clock time (UTC, no zone shift)."""
+    counted = (assign_districts(latest, index, COVERS)
                .groupBy(F.col("name").alias("district"))
                .agg(F.count(F.lit(1)).alias("taxi_count"), F.max("created_at").alias("created_at")))
     return rank_districts(counted.select(

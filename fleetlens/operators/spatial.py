@@ -66,9 +66,10 @@ def district_edges(shapes: DataFrame) -> DataFrame:
     return e.where(~((F.col("x1") == F.col("x2")) & (F.col("y1") == F.col("y2"))))
 
 
-def ray_stats(edges: Column, x: Column, y: Column) -> Column:
-    """``struct(n, on)`` for a point: ``n`` counts edges crossed by the ray towards
-    +x, ``on`` is true when the point lies on an edge or vertex."""
+def ray_stats(edges: Column, x: Column, y: Column, finish=None) -> Column:
+    """Fold over edges for a point: ``n`` counts edges crossed by the ray towards
+    +x and ``on`` is true when the point lies on an edge or vertex. ``finish``
+    maps the final ``struct(n, on)`` to the result (the struct by default)."""
     def step(acc, e):
         a, b, c, d = e["x1"], e["y1"], e["x2"], e["y2"]
         cross = (c - a) * (y - b) - (x - a) * (d - b)
@@ -78,21 +79,26 @@ def ray_stats(edges: Column, x: Column, y: Column) -> Column:
         return F.struct((acc["n"] + F.when(crosses, 1).otherwise(0)).alias("n"),
                         (acc["on"] | on).alias("on"))
 
-    return F.aggregate(edges, F.struct(F.lit(0).alias("n"), F.lit(False).alias("on")), step)
+    start = F.struct(F.lit(0).alias("n"), F.lit(False).alias("on"))
+    if finish is None:
+        return F.aggregate(edges, start, step)
+    return F.aggregate(edges, start, step, finish)
+
+
+_NO_EDGES = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 
 
 def point_matches(full: Column, edges: Column, x: Column, y: Column, mode: str) -> Column:
     """Whether a point of the cell lies in the district under ``mode``."""
-    s = ray_stats(F.coalesce(edges, F.array().cast(
-        "array<struct<x1:double,y1:double,x2:double,y2:double>>")), x, y)
-    odd = (s["n"] % 2) == 1
     if mode == CONTAINS:
-        test = ~s["on"] & odd
+        def finish(s):
+            return ~s["on"] & ((s["n"] % 2) == 1)
     elif mode == COVERS:
-        test = s["on"] | odd
+        def finish(s):
+            return s["on"] | ((s["n"] % 2) == 1)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    return full | test
+    return full | ray_stats(F.coalesce(edges, F.array().cast(_NO_EDGES)), x, y, finish)
 
 
 def build_district_index(shapes: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:

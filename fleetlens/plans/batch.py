@@ -20,14 +20,24 @@ from fleetlens.session import work_folder
 from fleetlens.sinks.files import append_table, read_or_empty, write_json_records
 from fleetlens.sources import feeds as F_
 from fleetlens.sources.tables import (DISTRICT_RESPONSES, FEED_PAGES, district_shapes, observation_rows,
-                                      observations, read_table)
+                                      observations, points, read_table)
 
 CALENDAR_SCHEMA = "batch_id string, created_at timestamp, dow int, time int"
 
 
+_INDEXES: dict[tuple[int, str], DataFrame] = {}
+
+
 def district_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid index of the stored district outlines."""
-    return build_district_index(district_shapes(spark, data_dir))
+    """Grid index of the stored district outlines.
+
+    The index is checkpointed when built and reused by later jobs of the same
+    session over the same folder (districts change once a day, not per query).
+    """
+    key = (id(spark.sparkContext), data_dir.rstrip("/"))
+    if key not in _INDEXES:
+        _INDEXES[key] = build_district_index(district_shapes(spark, data_dir))
+    return _INDEXES[key]
 
 
 def district_taxi_availability(spark: SparkSession, data_dir: str, json_out: str | None = None) -> DataFrame:
@@ -37,7 +47,8 @@ def district_taxi_availability(spark: SparkSession, data_dir: str, json_out: str
     first, emits one JSON object per row in that order to ``json_out`` and
     returns the ranked ``district, taxi_count`` rows read back from it.
     """
-    counts = D.latest_district_counts(observations(spark, data_dir), district_index(spark, data_dir))
+    latest = points(S.latest_snapshot(observation_rows(spark, data_dir)))
+    counts = D.rank_districts(D.district_counts(latest, district_index(spark, data_dir), CONTAINS))
     out = json_out or work_folder(spark, "district_taxi_availability")
     write_json_records(counts, out)
     return D.rank_districts(spark.read.schema("district string, taxi_count bigint").json(out))
@@ -52,7 +63,8 @@ def newest_snapshot_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observations of the newest snapshot, chosen by batch id."""
-    return S.latest_snapshot(observations(spark, data_dir)).select("id", "batch_id", "created_at", "lon", "lat")
+    return points(S.latest_snapshot(observation_rows(spark, data_dir))).select(
+        "id", "batch_id", "created_at", "lon", "lat")
 
 
 def distinct_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +216,8 @@ def district_counts_refresh(spark: SparkSession, data_dir: str, publish_to: str
     folder per run next to it); :func:`fleetlens.streaming.jobs.schedule_refresh`
     reruns it once a minute.
     """
-    result = D.district_counts_with_calendar(observations(spark, data_dir), district_index(spark, data_dir))
+    result = D.district_counts_with_calendar(points(S.latest_snapshot(observation_rows(spark, data_dir))),
+                                             district_index(spark, data_dir))
     out = publish_to or work_folder(spark, "district_counts_refresh")
     result.write.mode("overwrite").parquet(out)
     return D.rank_districts(spark.read.parquet(out))
@@ -283,7 +296,7 @@ def latest_hotspots(spark: SparkSession, data_dir: str, k: int = 2, rounds: int
     """k-means clusters of the newest snapshot (the map's cluster layer)."""
     if not 2 <= k <= 50:
         raise ValueError("k must be between 2 and 50")
-    pts = S.latest_snapshot(observations(spark, data_dir)).select("id", "batch_id", "lon", "lat")
+    pts = points(S.latest_snapshot(observation_rows(spark, data_dir))).select("id", "batch_id", "lon", "lat")
     return H.cluster_summary(H.kmeans_assign(pts, "batch_id", k, rounds), "batch_id").drop("batch_id")
 
 

@@ -35,9 +35,10 @@ def observation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points(obs: DataFrame) -> DataFrame:
     """Observations with the WKT point replaced by ``lon``, ``lat`` doubles (null when absent)."""
-    p = point_from_wkt(F.col("location"))
     cols = [c for c in obs.columns if c != "location"]
-    return obs.select(*cols, p["lon"].alias("lon"), p["lat"].alias("lat"))
+    # The one-element ``inline`` parses each point once per row: later filters
+    # and grid keys refer to its output columns instead of repeating the parse.
+    return obs.select(*cols, F.inline(F.array(point_from_wkt(F.col("location")))))
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:

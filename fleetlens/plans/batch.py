@@ -245,6 +245,11 @@ def map_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.map_districts(district_shapes(spark, data_dir))
 
 
+def district_centers_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label point (bounding-box midpoint) and outline of each district as one GeoJSON document."""
+    return D.district_centers_geojson(district_shapes(spark, data_dir))
+
+
 def district_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed districts of every landed district-feed answer."""
     return F_.district_feed_scan(read_table(spark, data_dir, DISTRICT_RESPONSES))

@@ -65,7 +65,10 @@ def kmeans_assign(pts: DataFrame, key: str = "batch_id", k: int = 4, rounds: int
     left out. A centre that loses all its points is dropped for good.
     """
     checkpoint_root(pts.sparkSession)
-    located = pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    # The narrow located rows are written once to the checkpoint folder; every
+    # round reads them back instead of re-scanning and re-parsing the source.
+    located = (pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+               .checkpoint(eager=True))
     centres = initial_centres(located, key, k).checkpoint(eager=True)
     for _ in range(rounds):
         assigned = _assign(located, centres, key)

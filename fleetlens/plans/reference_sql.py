@@ -177,6 +177,24 @@ FROM (SELECT partition_id, msg_offset, CASE WHEN json_type(j) = 'OBJECT' THEN j
                   WHERE value IS NOT NULL)))
 """
 
+PAGED_FEED_SCAN = """
+WITH pages AS (
+  SELECT poll_id, polled_at, page_skip,
+         CASE WHEN json_type(j, '$.value') = 'ARRAY' THEN json_array_length(j, '$.value') ELSE 0 END AS n
+  FROM (SELECT poll_id, polled_at, page_skip, CASE WHEN json_valid(body) THEN body END AS j
+        FROM (SELECT DISTINCT poll_id, timezone('UTC', polled_at) AS polled_at, page_skip, body
+              FROM feed_pages))),
+polls AS (
+  SELECT poll_id, min(polled_at) AS created_at, min(CASE WHEN n < 500 THEN page_skip END) AS first_short,
+         coalesce(bool_or(page_skip >= 5000 AND n > 0), false) AS truncated
+  FROM pages GROUP BY poll_id)
+SELECT p.poll_id, p.created_at, CAST(count(g.page_skip) AS INTEGER) AS pages,
+       CAST(coalesce(sum(g.n), 0) AS BIGINT) AS points, p.truncated
+FROM polls p LEFT JOIN pages g
+  ON g.poll_id = p.poll_id AND g.page_skip < 5000 AND (p.first_short IS NULL OR g.page_skip <= p.first_short)
+GROUP BY p.poll_id, p.created_at, p.truncated
+"""
+
 # Query name -> reference SQL, for the queries above.
 BY_QUERY = {
     "newest_snapshot_id": NEWEST_SNAPSHOT_ID,
@@ -199,4 +217,5 @@ BY_QUERY = {
     "snapshot_sizes": SNAPSHOT_SIZES,
     "district_hourly_profile": DISTRICT_HOURLY_PROFILE,
     "decode_messages": DECODE_MESSAGES,
+    "paged_feed_scan": PAGED_FEED_SCAN,
 }

@@ -36,6 +36,13 @@ def build_session(app: str = "fleetlens", master: str | None = None,
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session clock to UTC: stored instants are UTC, and time bounds,
+    local-time shifts and date partitions are computed against that clock."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import point_from_wkt, multipolygon_from_wkt
+from fleetlens.session import use_utc
 
 OBSERVATIONS = "taxi_points"
 DISTRICTS = "districts"
@@ -25,6 +26,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.session import broadcast_if_small, checkpoint_root
+from fleetlens.session import checkpoint_root
 
 # Largest number of groups whose centres are broadcast to the points.
 MAX_BROADCAST_GROUPS = 2_000_000
@@ -41,8 +41,8 @@ def _as_centre_lists(df: DataFrame, key: str) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("cluster", "lon", "lat"))).alias("centres")))
 
 
-def _assign(pts: DataFrame, centres: DataFrame, key: str) -> DataFrame:
-    c = broadcast_if_small(centres, MAX_BROADCAST_GROUPS)
+def _assign(pts: DataFrame, centres: DataFrame, key: str, small: bool) -> DataFrame:
+    c = F.broadcast(centres) if small else centres
     return pts.join(c, key).withColumn("cluster", _nearest(F.col("centres"))).drop("centres")
 
 
@@ -70,11 +70,13 @@ def kmeans_assign(pts: DataFrame, key: str = "batch_id", k: int = 4, rounds: int
     located = (pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
                .checkpoint(eager=True))
     centres = initial_centres(located, key, k).checkpoint(eager=True)
+    # One row per group; later rounds never add groups, so one size check holds for all rounds.
+    small = centres.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
     for _ in range(rounds):
-        assigned = _assign(located, centres, key)
+        assigned = _assign(located, centres, key, small)
         means = assigned.groupBy(key, "cluster").agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
         centres = _as_centre_lists(means, key).checkpoint(eager=True)
-    return _assign(located, centres, key)
+    return _assign(located, centres, key, small)
 
 
 def cluster_summary(assigned: DataFrame, key: str = "batch_id") -> DataFrame:

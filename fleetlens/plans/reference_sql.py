@@ -23,7 +23,7 @@ _NEWEST = "(SELECT batch_id FROM taxi_points ORDER BY created_at DESC, batch_id
 
 # District edges from the WKT rings and, per (point, district), the ray-crossing
 # count and whether the point lies on an edge.
-_SPATIAL = _POINTS + r""",
+_EDGES_AND_FLAGS = r""",
 rings AS (
   SELECT name, string_split(ring, ',') AS vs
   FROM (SELECT name, unnest(regexp_extract_all(location, '\(([^()]+)\)', 1)) AS ring
@@ -49,6 +49,8 @@ inside AS (SELECT rk, name FROM flags WHERE NOT on_edge AND n % 2 = 1),
 covered AS (SELECT rk, name FROM flags WHERE on_edge OR n % 2 = 1)
 """
 
+_SPATIAL = _POINTS + _EDGES_AND_FLAGS
+
 NEWEST_SNAPSHOT_ID = """
 SELECT batch_id, timezone('UTC', created_at) AS created_at
 FROM taxi_points ORDER BY created_at DESC, batch_id DESC LIMIT 1
@@ -195,6 +197,116 @@ FROM polls p LEFT JOIN pages g
 GROUP BY p.poll_id, p.created_at, p.truncated
 """
 
+
+# Decoded topic messages (as DECODE_MESSAGES) and the subsets the stream jobs use.
+_MESSAGES = f"dm AS ({DECODE_MESSAGES})"
+_VALID = "valid AS (SELECT * FROM dm WHERE batch_id IS NOT NULL AND created_at IS NOT NULL)"
+_MESSAGE_POINTS = """
+pts AS (SELECT row_number() OVER () AS rk, partition_id, msg_offset, created_at, lon, lat
+        FROM dm WHERE lon IS NOT NULL AND lat IS NOT NULL)"""
+
+STREAM_JOIN_DISTRICTS = f"""WITH {_MESSAGES}, {_MESSAGE_POINTS}{_EDGES_AND_FLAGS}
+SELECT p.partition_id, p.msg_offset, i.name FROM inside i JOIN pts p USING (rk)
+"""
+
+STREAM_DISTRICT_COUNTS = f"""WITH {_MESSAGES}, {_MESSAGE_POINTS}{_EDGES_AND_FLAGS},
+counted AS (SELECT p.created_at, i.name FROM inside i JOIN pts p USING (rk) WHERE p.created_at IS NOT NULL),
+windows AS (SELECT make_timestamp((epoch_us(created_at) // 15000000) * 15000000) AS window_start,
+                   make_timestamp((epoch_us(created_at) // 15000000) * 15000000 + 15000000) AS window_end,
+                   name, count(*) AS count
+            FROM counted GROUP BY 1, 2, 3)
+SELECT * FROM windows
+WHERE window_end <= (SELECT max(created_at) FROM counted) - INTERVAL 15 SECOND
+"""
+
+STREAM_TABLE_SINK = f"""WITH {_MESSAGES}, {_VALID}
+SELECT partition_id, msg_offset, batch_id, created_at, lon, lat FROM valid
+"""
+
+STREAM_DEDUP_SNAPSHOTS = f"""WITH {_MESSAGES}, {_VALID}
+SELECT partition_id, msg_offset, batch_id AS b_id, created_at, lon, lat
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY partition_id, msg_offset) AS r FROM valid)
+WHERE r = 1
+"""
+
+STREAM_SNAPSHOT_CALENDAR = f"""WITH {_MESSAGES}, {_VALID}
+SELECT batch_id, created_at, CAST(dayofweek(created_at + INTERVAL 8 HOUR) + 1 AS INTEGER) AS dow,
+       CAST(hour(created_at + INTERVAL 8 HOUR) * 100 + minute(created_at + INTERVAL 8 HOUR) AS INTEGER) AS time
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY partition_id, msg_offset) AS r FROM valid)
+WHERE r = 1
+"""
+
+LIVE_TAXI_STREAM = f"""WITH {_MESSAGES}, {_VALID}
+SELECT partition_id, msg_offset, batch_id AS b_id, created_at, lon, lat FROM valid
+WHERE batch_id = (SELECT batch_id FROM valid ORDER BY created_at DESC, batch_id DESC LIMIT 1)
+"""
+
+LIVE_SNAPSHOT_ARRIVAL = f"""WITH {_MESSAGES},
+kept AS (SELECT * FROM dm WHERE batch_id IS NOT NULL),
+last AS (SELECT batch_id FROM kept ORDER BY partition_id DESC, msg_offset DESC LIMIT 1),
+cut AS (SELECT partition_id AS cp, msg_offset AS co FROM kept WHERE batch_id <> (SELECT batch_id FROM last)
+        ORDER BY partition_id DESC, msg_offset DESC LIMIT 1)
+SELECT partition_id, msg_offset, batch_id AS b_id, created_at, lon, lat
+FROM kept LEFT JOIN cut ON true
+WHERE cp IS NULL OR partition_id > cp OR (partition_id = cp AND msg_offset > co)
+"""
+
+DISTRICT_FEED_SCAN = """
+SELECT timezone('UTC', fetched_at) AS fetched_at, CAST(i AS INTEGER) AS position,
+       json_extract_string(j, '$.SearchResults[' || i || '].pln_area_n') AS name,
+       json_extract_string(j, '$.SearchResults[' || i || '].geojson') AS geojson
+FROM (SELECT fetched_at, j, unnest(range(CAST(json_array_length(j, '$.SearchResults') AS BIGINT))) AS i
+      FROM (SELECT fetched_at, CASE WHEN json_valid(body) THEN body END AS j FROM district_responses)
+      WHERE json_type(j, '$.SearchResults') = 'ARRAY')
+"""
+
+DISTRICT_WKT_PARSE = r"""
+SELECT name, g AS geometry,
+       CAST(coalesce(list_sum(list_transform(g, lambda p: len(p))), 0) AS INTEGER) AS rings,
+       list_min(list_transform(flatten(flatten(g)), lambda v: v[1])) AS min_lon,
+       list_min(list_transform(flatten(flatten(g)), lambda v: v[2])) AS min_lat,
+       list_max(list_transform(flatten(flatten(g)), lambda v: v[1])) AS max_lon,
+       list_max(list_transform(flatten(flatten(g)), lambda v: v[2])) AS max_lat
+FROM (SELECT name, CAST(translate(regexp_replace(regexp_replace(
+          regexp_replace(trim(location), '^MULTIPOLYGON\s*', ''),
+          '([-+0-9.eE]+)\s+([-+0-9.eE]+)', '[\1,\2]', 'g'), '\s+', '', 'g'), '()', '[]') AS DOUBLE[][][][]) AS g
+      FROM districts)
+"""
+
+OBSERVATION_TABLE_BUILD = f"""WITH {_POINTS}
+SELECT id, batch_id, created_at, lon, lat, CAST(created_at AS DATE) AS day FROM pts
+"""
+
+POINTS_TO_WKT = """
+SELECT poll_id, page_skip, CAST(i AS INTEGER) AS position,
+       CASE WHEN lon IS NOT NULL AND lat IS NOT NULL
+            THEN 'POINT(' || CAST(lon AS VARCHAR) || ' ' || CAST(lat AS VARCHAR) || ')' END AS location
+FROM (SELECT poll_id, page_skip, i,
+             TRY_CAST(json_extract(j, '$.value[' || i || '].Longitude') AS DOUBLE) AS lon,
+             TRY_CAST(json_extract(j, '$.value[' || i || '].Latitude') AS DOUBLE) AS lat
+      FROM (SELECT poll_id, page_skip, j, unnest(range(CAST(json_array_length(j, '$.value') AS BIGINT))) AS i
+            FROM (SELECT poll_id, page_skip, CASE WHEN json_valid(body) THEN body END AS j
+                  FROM (SELECT DISTINCT poll_id, polled_at, page_skip, body FROM feed_pages))
+            WHERE json_type(j, '$.value') = 'ARRAY'))
+"""
+
+DAILY_CSV_ARCHIVE = f"""WITH {_POINTS}
+SELECT id, strftime(created_at + INTERVAL 8 HOUR, '%y-%m-%d') AS file_date,
+       batch_id || ',' || strftime(created_at, '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(created_at) % 1000000 <> 0
+               THEN '.' || lpad(CAST(epoch_us(created_at) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+       || ',' || coalesce(CAST(lon AS VARCHAR), 'null') || ',' || coalesce(CAST(lat AS VARCHAR), 'null') AS line
+FROM pts
+"""
+
+MINUTE_BUCKETS = f"""WITH {_POINTS}
+SELECT strftime(local, '%H%M') AS hhmm, count(*) AS points,
+       list({{'lon': lon, 'lat': lat}} ORDER BY lon, lat) AS positions
+FROM (SELECT *, created_at + INTERVAL 8 HOUR AS local FROM pts WHERE lon IS NOT NULL)
+WHERE CAST(local AS DATE) = DATE '2024-04-30'
+GROUP BY 1
+"""
+
 # Query name -> reference SQL, for the queries above.
 BY_QUERY = {
     "newest_snapshot_id": NEWEST_SNAPSHOT_ID,
@@ -218,4 +330,17 @@ BY_QUERY = {
     "district_hourly_profile": DISTRICT_HOURLY_PROFILE,
     "decode_messages": DECODE_MESSAGES,
     "paged_feed_scan": PAGED_FEED_SCAN,
+    "stream_join_districts": STREAM_JOIN_DISTRICTS,
+    "stream_district_counts": STREAM_DISTRICT_COUNTS,
+    "stream_table_sink": STREAM_TABLE_SINK,
+    "stream_dedup_snapshots": STREAM_DEDUP_SNAPSHOTS,
+    "stream_snapshot_calendar": STREAM_SNAPSHOT_CALENDAR,
+    "live_taxi_stream": LIVE_TAXI_STREAM,
+    "live_snapshot_arrival": LIVE_SNAPSHOT_ARRIVAL,
+    "district_feed_scan": DISTRICT_FEED_SCAN,
+    "district_wkt_parse": DISTRICT_WKT_PARSE,
+    "observation_table_build": OBSERVATION_TABLE_BUILD,
+    "points_to_wkt": POINTS_TO_WKT,
+    "daily_csv_archive": DAILY_CSV_ARCHIVE,
+    "minute_buckets": MINUTE_BUCKETS,
 }

@@ -28,6 +28,8 @@ def normalise(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
+    if isinstance(value, dict):
+        return tuple(normalise(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     return value

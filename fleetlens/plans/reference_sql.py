@@ -307,6 +307,82 @@ WHERE CAST(local AS DATE) = DATE '2024-04-30'
 GROUP BY 1
 """
 
+
+def _kmeans(located: str, k: int, rounds: int) -> str:
+    """CTEs unrolling Lloyd rounds over ``loc(rk, id, batch_id, lon, lat)``: seeds are the
+    ``k`` smallest ids per batch id; ``a{rounds + 1}`` is the final assignment."""
+    ctes = [located,
+            f"""c0 AS (SELECT batch_id, CAST(rn - 1 AS INTEGER) AS cluster, lon, lat
+       FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY id) AS rn FROM loc) WHERE rn <= {k})"""]
+    for r in range(1, rounds + 2):
+        ctes.append(f"""a{r} AS (
+  SELECT rk, id, batch_id, lon, lat, cluster FROM (
+    SELECT p.rk, p.id, p.batch_id, p.lon, p.lat, c.cluster,
+           row_number() OVER (PARTITION BY p.rk ORDER BY (p.lon - c.lon) * (p.lon - c.lon)
+                                                         + (p.lat - c.lat) * (p.lat - c.lat), c.cluster) AS o
+    FROM loc p JOIN c{r - 1} c ON p.batch_id = c.batch_id) WHERE o = 1)""")
+        if r <= rounds:
+            ctes.append(f"c{r} AS (SELECT batch_id, cluster, avg(lon) AS lon, avg(lat) AS lat FROM a{r} "
+                        f"GROUP BY batch_id, cluster)")
+    return ",\n".join(ctes)
+
+
+_LOCATED = f"""{_POINTS},
+loc AS (SELECT rk, id, batch_id, lon, lat FROM pts WHERE lon IS NOT NULL)"""
+
+_LATEST_LOCATED = f"""{_POINTS},
+loc AS (SELECT rk, id, batch_id, lon, lat FROM pts WHERE lon IS NOT NULL AND batch_id IN {_NEWEST})"""
+
+KMEANS_ASSIGN = f"""WITH {_kmeans(_LOCATED, 4, 5)}
+SELECT id, batch_id, cluster FROM a6
+"""
+
+CLUSTER_SUMMARY = f"""WITH {_kmeans(_LOCATED, 4, 5)}
+SELECT batch_id, cluster, avg(lon) AS lon, avg(lat) AS lat, count(*) AS count FROM a6 GROUP BY 1, 2
+"""
+
+LATEST_HOTSPOTS = f"""WITH {_kmeans(_LATEST_LOCATED, 2, 5)}
+SELECT cluster, avg(lon) AS lon, avg(lat) AS lat, count(*) AS count FROM a6 GROUP BY 1
+"""
+
+DISTRICT_GEOJSON_PARSE = """
+SELECT fetched_at, position, name,
+       CASE WHEN json_type(g, '$.type') = 'VARCHAR' AND json_extract_string(g, '$.type') = 'MultiPolygon'
+            THEN TRY_CAST(json_extract(g, '$.coordinates') AS DOUBLE[][][][])
+            WHEN json_type(g, '$.type') = 'VARCHAR' AND json_extract_string(g, '$.type') = 'Polygon'
+            THEN [TRY_CAST(json_extract(g, '$.coordinates') AS DOUBLE[][][])] END AS geometry
+FROM (SELECT fetched_at, position, name, CASE WHEN json_valid(geojson) THEN geojson END AS g
+      FROM (""" + DISTRICT_FEED_SCAN + """))
+"""
+
+_SHAPES = r"""
+shapes AS (
+  SELECT name, CAST(translate(regexp_replace(regexp_replace(
+           regexp_replace(trim(location), '^MULTIPOLYGON\s*', ''),
+           '([-+0-9.eE]+)\s+([-+0-9.eE]+)', '[\1,\2]', 'g'), '\s+', '', 'g'), '()', '[]') AS DOUBLE[][][][]) AS g
+  FROM districts WHERE location IS NOT NULL)"""
+
+MAP_DISTRICTS = f"""WITH {_SHAPES}
+SELECT name,
+       (list_min(list_transform(flatten(flatten(g)), lambda v: v[1]))
+        + list_max(list_transform(flatten(flatten(g)), lambda v: v[1]))) / 2 AS center_lon,
+       (list_min(list_transform(flatten(flatten(g)), lambda v: v[2]))
+        + list_max(list_transform(flatten(flatten(g)), lambda v: v[2]))) / 2 AS center_lat,
+       CAST(json_object('type', 'Feature', 'id', name,
+                        'geometry', json_object('type', 'MultiPolygon', 'coordinates', g)) AS VARCHAR) AS feature
+FROM shapes
+"""
+
+OBSERVATION_PUBLISH = f"""WITH {_POINTS}
+SELECT id, CAST(json_object('b_id', batch_id,
+                            'created_at', strftime(created_at, '%Y-%m-%dT%H:%M:%S')
+                              || CASE WHEN epoch_us(created_at) % 1000000 <> 0
+                                      THEN '.' || lpad(CAST(epoch_us(created_at) % 1000000 AS VARCHAR), 6, '0')
+                                      ELSE '' END,
+                            'lon', lon, 'lat', lat) AS VARCHAR) AS value
+FROM pts
+"""
+
 # Query name -> reference SQL, for the queries above.
 BY_QUERY = {
     "newest_snapshot_id": NEWEST_SNAPSHOT_ID,
@@ -343,4 +419,10 @@ BY_QUERY = {
     "points_to_wkt": POINTS_TO_WKT,
     "daily_csv_archive": DAILY_CSV_ARCHIVE,
     "minute_buckets": MINUTE_BUCKETS,
+    "kmeans_assign": KMEANS_ASSIGN,
+    "cluster_summary": CLUSTER_SUMMARY,
+    "latest_hotspots": LATEST_HOTSPOTS,
+    "district_geojson_parse": DISTRICT_GEOJSON_PARSE,
+    "map_districts": MAP_DISTRICTS,
+    "observation_publish": OBSERVATION_PUBLISH,
 }

@@ -23,7 +23,7 @@ def spark():
 
 def normalise(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        return None if math.isnan(value) else value
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,6 +40,31 @@ def as_bag(rows):
     return sorted((tuple(normalise(v) for v in r) for r in rows), key=repr)
 
 
+def _coarse(value):
+    if isinstance(value, float):
+        return round(value, 5)
+    if isinstance(value, tuple):
+        return tuple(_coarse(v) for v in value)
+    return value
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got, want):
+    """Equal multisets of rows, doubles equal up to the last bits of rounding."""
+    g = sorted((tuple(normalise(v) for v in r) for r in got), key=lambda t: repr(_coarse(t)))
+    w = sorted((tuple(normalise(v) for v in r) for r in want), key=lambda t: repr(_coarse(t)))
+    assert len(g) == len(w)
+    bad = [(x, y) for x, y in zip(g, w) if not _close(x, y)]
+    assert not bad, bad[:3]
+
+
 def duckdb_rows(sql: str, folder: str):
     import duckdb
     con = duckdb.connect()

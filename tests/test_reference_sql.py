@@ -4,7 +4,7 @@ import pytest
 
 from fleetlens.plans import batch, outputs, streams
 from fleetlens.plans.reference_sql import BY_QUERY
-from tests.conftest import as_bag, data_dir, duckdb_rows
+from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 QUERIES = {
     "newest_snapshot_id": batch.newest_snapshot_id,
@@ -41,6 +41,12 @@ QUERIES = {
     "points_to_wkt": batch.points_to_wkt,
     "daily_csv_archive": outputs.daily_csv_archive,
     "minute_buckets": batch.minute_buckets,
+    "kmeans_assign": batch.kmeans_assign,
+    "cluster_summary": batch.cluster_summary,
+    "latest_hotspots": batch.latest_hotspots,
+    "district_geojson_parse": batch.district_geojson_parse,
+    "map_districts": batch.map_districts,
+    "observation_publish": outputs.observation_publish,
 }
 
 ORDERED = {"district_taxi_availability", "district_counts_refresh"}
@@ -52,7 +58,6 @@ def test_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
     got = QUERIES[name](spark, folder).collect()
     want = duckdb_rows(BY_QUERY[name], folder)
-    assert len(got) == len(want)
-    assert as_bag(got) == as_bag(want)
+    assert_same_rows(got, want)
     if name in ORDERED:
         assert [tuple(r)[:2] for r in got] == [tuple(r)[:2] for r in want]

@@ -51,6 +51,9 @@ covered AS (SELECT rk, name FROM flags WHERE on_edge OR n % 2 = 1)
 
 _SPATIAL = _POINTS + _EDGES_AND_FLAGS
 
+# The CTE tail above, for statements that define their own ``pts(rk, lon, lat, ...)``.
+POINT_DISTRICT_CTES = _EDGES_AND_FLAGS
+
 NEWEST_SNAPSHOT_ID = """
 SELECT batch_id, timezone('UTC', created_at) AS created_at
 FROM taxi_points ORDER BY created_at DESC, batch_id DESC LIMIT 1
@@ -383,6 +386,29 @@ SELECT id, CAST(json_object('b_id', batch_id,
 FROM pts
 """
 
+DISTRICT_REFRESH = f"""WITH {_SHAPES.replace("WHERE location IS NOT NULL", "")},
+current AS (SELECT d.name, timezone('UTC', d.created_at) AS created_at, s.g AS geometry
+            FROM districts d JOIN shapes s USING (name)),
+entries AS (SELECT * FROM ({DISTRICT_GEOJSON_PARSE}) WHERE geometry IS NOT NULL),
+latest AS (SELECT name, arg_max(geometry, (fetched_at, position)) AS new_geometry,
+                  min(fetched_at) AS first_seen
+           FROM entries GROUP BY name)
+SELECT coalesce(c.name, l.name) AS name, coalesce(c.created_at, l.first_seen) AS created_at,
+       coalesce(l.new_geometry, c.geometry) AS geometry
+FROM current c FULL OUTER JOIN latest l ON c.name = l.name
+"""
+
+DISTRICT_CENTERS_GEOJSON = f"""WITH {_SHAPES}
+SELECT name, CAST(json_object('type', 'GeometryCollection', 'geometries', json_array(
+         json_object('type', 'Point', 'coordinates', [
+           (list_min(list_transform(flatten(flatten(g)), lambda v: v[1]))
+            + list_max(list_transform(flatten(flatten(g)), lambda v: v[1]))) / 2,
+           (list_min(list_transform(flatten(flatten(g)), lambda v: v[2]))
+            + list_max(list_transform(flatten(flatten(g)), lambda v: v[2]))) / 2]),
+         json_object('type', 'MultiPolygon', 'coordinates', g))) AS VARCHAR) AS geojson
+FROM shapes
+"""
+
 # Query name -> reference SQL, for the queries above.
 BY_QUERY = {
     "newest_snapshot_id": NEWEST_SNAPSHOT_ID,
@@ -425,4 +451,6 @@ BY_QUERY = {
     "district_geojson_parse": DISTRICT_GEOJSON_PARSE,
     "map_districts": MAP_DISTRICTS,
     "observation_publish": OBSERVATION_PUBLISH,
+    "district_refresh": DISTRICT_REFRESH,
+    "district_centers_geojson": DISTRICT_CENTERS_GEOJSON,
 }

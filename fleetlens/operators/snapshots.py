@@ -34,6 +34,30 @@ def latest_snapshot(obs: DataFrame) -> DataFrame:
     return obs.join(F.broadcast(newest), "batch_id", "left_semi")
 
 
+def newest_snapshot_key(obs: DataFrame):
+    """``(batch_id, created_at)`` of the newest observation, computed now, or ``None``.
+
+    The greatest ``created_at`` costs a one-column scan; the tie-break on batch
+    id is a pushed-down equality filter, so only row groups whose statistics
+    can hold that instant are read. Both results are single values.
+    """
+    newest = obs.agg(F.max("created_at").alias("t")).first()["t"]
+    if newest is None:
+        return None
+    batch_id = (obs.where(F.col("created_at") == F.lit(newest))
+                .agg(F.max("batch_id").alias("b")).first()["b"])
+    return batch_id, newest
+
+
+def newest_snapshot_rows(obs: DataFrame) -> DataFrame:
+    """Rows of the newest snapshot's batch id, selected with a literal filter that
+    reaches the Parquet reader (empty when there are no rows)."""
+    key = newest_snapshot_key(obs)
+    if key is None:
+        return obs.where(F.lit(False))
+    return obs.where(F.col("batch_id") == F.lit(key[0]))
+
+
 def distinct_snapshots(obs: DataFrame) -> DataFrame:
     """Distinct ``(batch_id, created_at)`` pairs (partial aggregation before the shuffle)."""
     return obs.select("batch_id", "created_at").distinct()

@@ -47,7 +47,7 @@ def district_taxi_availability(spark: SparkSession, data_dir: str, json_out: str
     first, emits one JSON object per row in that order to ``json_out`` and
     returns the ranked ``district, taxi_count`` rows read back from it.
     """
-    latest = points(S.latest_snapshot(observation_rows(spark, data_dir)))
+    latest = points(S.newest_snapshot_rows(observation_rows(spark, data_dir)))
     counts = D.rank_districts(D.district_counts(latest, district_index(spark, data_dir), CONTAINS))
     out = json_out or work_folder(spark, "district_taxi_availability")
     write_json_records(counts, out)
@@ -63,7 +63,7 @@ def newest_snapshot_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observations of the newest snapshot, chosen by batch id."""
-    return points(S.latest_snapshot(observation_rows(spark, data_dir))).select(
+    return points(S.newest_snapshot_rows(observation_rows(spark, data_dir))).select(
         "id", "batch_id", "created_at", "lon", "lat")
 
 
@@ -216,7 +216,7 @@ def district_counts_refresh(spark: SparkSession, data_dir: str, publish_to: str
     folder per run next to it); :func:`fleetlens.streaming.jobs.schedule_refresh`
     reruns it once a minute.
     """
-    result = D.district_counts_with_calendar(points(S.latest_snapshot(observation_rows(spark, data_dir))),
+    result = D.district_counts_with_calendar(points(S.newest_snapshot_rows(observation_rows(spark, data_dir))),
                                              district_index(spark, data_dir))
     out = publish_to or work_folder(spark, "district_counts_refresh")
     result.write.mode("overwrite").parquet(out)
@@ -301,7 +301,7 @@ def latest_hotspots(spark: SparkSession, data_dir: str, k: int = 2, rounds: int
     """k-means clusters of the newest snapshot (the map's cluster layer)."""
     if not 2 <= k <= 50:
         raise ValueError("k must be between 2 and 50")
-    pts = points(S.latest_snapshot(observation_rows(spark, data_dir))).select("id", "batch_id", "lon", "lat")
+    pts = points(S.newest_snapshot_rows(observation_rows(spark, data_dir))).select("id", "batch_id", "lon", "lat")
     return H.cluster_summary(H.kmeans_assign(pts, "batch_id", k, rounds), "batch_id").drop("batch_id")
 
 

@@ -6,7 +6,7 @@ points to their group's current centres (one row per group holding at most
 (group, cluster) with a partial aggregation. No group is ever collected into
 one task: a snapshot holding a large share of the points is split by adaptive
 skew handling in the join and reduced map-side in the aggregation. Centres are
-checkpointed after every round, which cuts the lineage.
+written to the shared work folder after every round, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -14,26 +14,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.session import checkpoint_root
+from fleetlens.session import materialize
 
 # Largest number of groups whose centres are broadcast to the points.
 MAX_BROADCAST_GROUPS = 2_000_000
 
-CENTRE = "array<struct<cluster:int,lon:double,lat:double>>"
 
 
-def _nearest(centres: Column) -> Column:
-    """Number of the nearest centre by Euclidean distance; ties go to the lowest number."""
-    start = F.struct(F.lit(-1).alias("best"), F.lit(float("inf")).alias("dist"))
+def _nearest(centres: Column, k: int) -> Column:
+    """Number of the nearest of at most ``k`` centres by Euclidean distance;
+    ties go to the lowest number.
 
-    def step(acc, c):
-        d = (F.col("lon") - c["lon"]) * (F.col("lon") - c["lon"]) + \
-            (F.col("lat") - c["lat"]) * (F.col("lat") - c["lat"])
-        better = d < acc["dist"]
-        return F.struct(F.when(better, c["cluster"]).otherwise(acc["best"]).alias("best"),
-                        F.when(better, d).otherwise(acc["dist"]).alias("dist"))
+    ``k`` is known when the plan is built, so the comparison is unrolled into
+    plain expressions that whole-stage code generation compiles (an array
+    fold would be interpreted row by row). Centres are sorted by number, so
+    the first position holding the minimum distance is the lowest number.
+    """
+    def dist(i):
+        c = centres[i]
+        return F.when(F.size(centres) > i, (F.col("lon") - c["lon"]) * (F.col("lon") - c["lon"])
+                      + (F.col("lat") - c["lat"]) * (F.col("lat") - c["lat"]))
 
-    return F.aggregate(centres, start, step)["best"]
+    ds = [dist(i) for i in range(k)]
+    best = F.least(*ds) if k > 1 else ds[0]
+    pick = F.when(ds[0] == best, centres[0]["cluster"])
+    for i in range(1, k):
+        pick = pick.when(ds[i] == best, centres[i]["cluster"])
+    return pick
 
 
 def _as_centre_lists(df: DataFrame, key: str) -> DataFrame:
@@ -41,9 +48,9 @@ def _as_centre_lists(df: DataFrame, key: str) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("cluster", "lon", "lat"))).alias("centres")))
 
 
-def _assign(pts: DataFrame, centres: DataFrame, key: str, small: bool) -> DataFrame:
+def _assign(pts: DataFrame, centres: DataFrame, key: str, small: bool, k: int) -> DataFrame:
     c = F.broadcast(centres) if small else centres
-    return pts.join(c, key).withColumn("cluster", _nearest(F.col("centres"))).drop("centres")
+    return pts.join(c, key).withColumn("cluster", _nearest(F.col("centres"), k)).drop("centres")
 
 
 def initial_centres(pts: DataFrame, key: str, k: int) -> DataFrame:
@@ -64,19 +71,17 @@ def kmeans_assign(pts: DataFrame, key: str = "batch_id", k: int = 4, rounds: int
     ``pts`` needs ``id``, ``key``, ``lon`` and ``lat``; rows without a point are
     left out. A centre that loses all its points is dropped for good.
     """
-    checkpoint_root(pts.sparkSession)
-    # The narrow located rows are written once to the checkpoint folder; every
-    # round reads them back instead of re-scanning and re-parsing the source.
-    located = (pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-               .checkpoint(eager=True))
-    centres = initial_centres(located, key, k).checkpoint(eager=True)
+    # The narrow located rows are written once; every round reads them back
+    # instead of re-scanning and re-parsing the source.
+    located = materialize(pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), "kmeans_points")
+    centres = materialize(initial_centres(located, key, k), "kmeans_centres")
     # One row per group; later rounds never add groups, so one size check holds for all rounds.
     small = centres.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
     for _ in range(rounds):
-        assigned = _assign(located, centres, key, small)
+        assigned = _assign(located, centres, key, small, k)
         means = assigned.groupBy(key, "cluster").agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))
-        centres = _as_centre_lists(means, key).checkpoint(eager=True)
-    return _assign(located, centres, key, small)
+        centres = materialize(_as_centre_lists(means, key), "kmeans_centres")
+    return _assign(located, centres, key, small, k)
 
 
 def cluster_summary(assigned: DataFrame, key: str = "batch_id") -> DataFrame:

@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import broadcast_if_small, checkpoint_root
+from fleetlens.session import broadcast_if_small, materialize
 
 CELLS_PER_DEGREE = 256
 # Largest number of index cells that is broadcast; above it the join shuffles
@@ -105,11 +105,9 @@ def build_district_index(shapes: DataFrame, cells_per_degree: int = CELLS_PER_DE
     """Grid index of district outlines: ``cell_x, cell_y, entries``.
 
     ``entries`` is ``array<struct<name, full, edges>>`` with one element per
-    district that may hold points of the cell. The result is checkpointed,
-    so later joins neither recompute it nor carry its lineage.
+    district that may hold points of the cell. The result is written to the
+    shared work folder, so later joins neither recompute it nor carry its lineage.
     """
-    spark = shapes.sparkSession
-    checkpoint_root(spark)
     r = float(cells_per_degree)
     e = district_edges(shapes).select(
         "name", "x1", "y1", "x2", "y2",
@@ -167,7 +165,7 @@ def build_district_index(shapes: DataFrame, cells_per_degree: int = CELLS_PER_DE
     index = (full.unionByName(part).groupBy("cx", "cy")
              .agg(F.collect_list("entry").alias("entries"))
              .select(F.col("cx").alias("cell_x"), F.col("cy").alias("cell_y"), "entries"))
-    return index.checkpoint(eager=True)
+    return materialize(index, "district_index")
 
 
 def with_cell(points: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
@@ -182,10 +180,16 @@ def _indexed(points: DataFrame, index: DataFrame, how: str, cells_per_degree: in
 
 
 def matched_names(mode: str) -> Column:
-    """Names of the districts of ``entries`` that hold the row's point under ``mode``."""
+    """Names of the districts of ``entries`` that hold the row's point under ``mode``.
+
+    The common case, a cell wholly inside one district, is answered by plain
+    compiled expressions; only other cells run the (interpreted) array fold.
+    """
+    only = F.col("entries")[0]
+    single_full = (F.size("entries") == 1) & only["full"]
     hits = F.filter(F.col("entries"),
                     lambda ent: point_matches(ent["full"], ent["edges"], F.col("lon"), F.col("lat"), mode))
-    return F.transform(hits, lambda ent: ent["name"])
+    return F.when(single_full, F.array(only["name"])).otherwise(F.transform(hits, lambda ent: ent["name"]))
 
 
 def assign_districts(points: DataFrame, index: DataFrame, mode: str = CONTAINS,

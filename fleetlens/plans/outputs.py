@@ -37,7 +37,7 @@ def write_daily_archive(df: DataFrame, folder: str, tz: str = LOCAL_OFFSET) -> s
     each line ending with a newline. Rows of one date are spread over the
     writing tasks rather than funnelled through one."""
     (df.select(archive_date(tz).alias("file_date"), archive_line(df).alias("line"))
-     .write.mode("append").partitionBy("file_date").text(folder))
+     .sortWithinPartitions("file_date").write.mode("append").partitionBy("file_date").text(folder))
     return folder
 
 
@@ -67,9 +67,11 @@ def daily_csv_archive(spark: SparkSession, data_dir: str, out: str | None = None
     rows = observations(spark, data_dir).select("id", "batch_id", "created_at", "lon", "lat")
     result = rows.select("id", archive_date().alias("file_date"), archive_line(rows).alias("line"))
     folder = out or work_folder(spark, "daily_csv_archive")
-    result.write.mode("errorifexists").partitionBy("file_date").parquet(f"{folder}/_lines")
+    result.sortWithinPartitions("file_date").write.mode("errorifexists").partitionBy("file_date") \
+        .parquet(f"{folder}/_lines")
     lines = spark.read.parquet(f"{folder}/_lines")
-    lines.select("file_date", "line").write.partitionBy("file_date").text(f"{folder}/archive")
+    lines.select("file_date", "line").sortWithinPartitions("file_date").write.partitionBy("file_date") \
+        .text(f"{folder}/archive")
     return lines.select("id", "file_date", "line")
 
 
@@ -99,7 +101,8 @@ def feed_poll_ingest(spark: SparkSession, data_dir: str, warehouse: str | None =
     stamped = F_.stamp_snapshots(read_table(spark, data_dir, FEED_PAGES)).select(
         F.expr("uuid()").alias("id"), "batch_id", "created_at", "lon", "lat", "truncated")
     table = f"{base}/observations"
-    stamped.withColumn("day", F.to_date("created_at")).write.mode("append").partitionBy("day").parquet(table)
+    (stamped.withColumn("day", F.to_date("created_at")).sortWithinPartitions("day")
+     .write.mode("append").partitionBy("day").parquet(table))
     landed = spark.read.parquet(table).select("id", "batch_id", "created_at", "lon", "lat", "truncated")
     publish_messages(landed, f"{base}/topic", kafka)
     write_daily_archive(landed, f"{base}/archive")

@@ -87,3 +87,16 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared
+    checkpoint root and return it read back.
+
+    One job computes and stores the rows, and the returned DataFrame has no
+    lineage beyond the stored files, so an executor lost later never forces
+    a recomputation of what came before.
+    """
+    path = work_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

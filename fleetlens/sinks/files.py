@@ -19,6 +19,8 @@ def write_json_records(df: DataFrame, path: str) -> str:
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Append rows to a Parquet table in one write job."""
+    if partition_by:
+        df = df.sortWithinPartitions(*partition_by)
     w = df.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -28,9 +30,11 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite),
-    so re-running a day replaces that day and leaves the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    so re-running a day replaces that day and leaves the others. Rows are
+    sorted by partition within each task, so a task keeps one file open at a
+    time; no partition value is funnelled through a single task."""
+    (df.sortWithinPartitions(*partition_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     return path
 
 

@@ -19,22 +19,24 @@ from fleetlens.operators.spatial import CONTAINS, COVERS, assign_districts, buil
 from fleetlens.session import work_folder
 from fleetlens.sinks.files import append_table, read_or_empty, write_json_records
 from fleetlens.sources import feeds as F_
-from fleetlens.sources.tables import (DISTRICT_RESPONSES, FEED_PAGES, district_shapes, observation_rows,
-                                      observations, points, read_table)
+from fleetlens.sources.tables import (DISTRICT_RESPONSES, DISTRICTS, FEED_PAGES, district_shapes,
+                                      last_modified, observation_rows, observations, points, read_table,
+                                      table_path)
 
 CALENDAR_SCHEMA = "batch_id string, created_at timestamp, dow int, time int"
 
 
-_INDEXES: dict[tuple[int, str], DataFrame] = {}
+_INDEXES: dict[tuple[int, str, int], DataFrame] = {}
 
 
 def district_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid index of the stored district outlines.
 
-    The index is checkpointed when built and reused by later jobs of the same
-    session over the same folder (districts change once a day, not per query).
+    The index is materialised when built and reused by later jobs of the same
+    session while the district table is unchanged (it changes once a day, not
+    per query); a newer district table builds a new index.
     """
-    key = (id(spark.sparkContext), data_dir.rstrip("/"))
+    key = (id(spark.sparkContext), data_dir.rstrip("/"), last_modified(spark, table_path(data_dir, DISTRICTS)))
     if key not in _INDEXES:
         _INDEXES[key] = build_district_index(district_shapes(spark, data_dir))
     return _INDEXES[key]
@@ -128,16 +130,22 @@ def minute_buckets(spark: SparkSession, data_dir: str, day: str = "2024-04-30")
 
 
 def snapshot_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each snapshot as a GeoJSON ``FeatureCollection`` of its located points."""
+    """Each snapshot as a GeoJSON ``FeatureCollection`` of its located points.
+
+    Features are ordered by longitude then latitude, so the same snapshot
+    always gives the same text. A snapshot is one poll, so its points form
+    one document.
+    """
     o = observations(spark, data_dir)
     located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
-    feature = F.when(located, F.struct(
+    positions = F.sort_array(F.collect_list(F.when(located, F.struct("lon", "lat"))))
+    feature = F.transform("positions", lambda p: F.struct(
         F.lit("Feature").alias("type"),
-        F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates")).alias("geometry"),
+        F.struct(F.lit("Point").alias("type"), F.array(p["lon"], p["lat"]).alias("coordinates")).alias("geometry"),
         F.create_map().cast("map<string,string>").alias("properties")))
-    return (o.groupBy("batch_id", "created_at").agg(F.collect_list(feature).alias("features"))
+    return (o.groupBy("batch_id", "created_at").agg(positions.alias("positions"))
             .select("batch_id", "created_at", F.to_json(F.struct(
-                F.lit("FeatureCollection").alias("type"), F.col("features"))).alias("geojson")))
+                F.lit("FeatureCollection").alias("type"), feature.alias("features"))).alias("geojson")))
 
 
 def snapshot_calendar_refresh(spark: SparkSession, data_dir: str, calendar_table: str | None = None) -> DataFrame:

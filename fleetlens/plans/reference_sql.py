@@ -409,6 +409,16 @@ SELECT name, CAST(json_object('type', 'GeometryCollection', 'geometries', json_a
 FROM shapes
 """
 
+SNAPSHOT_GEOJSON = f"""WITH {_POINTS}
+SELECT batch_id, created_at,
+       CAST(json_object('type', 'FeatureCollection', 'features',
+         coalesce(list(json_object('type', 'Feature',
+                                   'geometry', json_object('type', 'Point', 'coordinates', [lon, lat]),
+                                   'properties', json_object()) ORDER BY lon, lat)
+                       FILTER (WHERE lon IS NOT NULL), [])) AS VARCHAR) AS geojson
+FROM pts GROUP BY batch_id, created_at
+"""
+
 # Query name -> reference SQL, for the queries above.
 BY_QUERY = {
     "newest_snapshot_id": NEWEST_SNAPSHOT_ID,
@@ -453,4 +463,5 @@ BY_QUERY = {
     "observation_publish": OBSERVATION_PUBLISH,
     "district_refresh": DISTRICT_REFRESH,
     "district_centers_geojson": DISTRICT_CENTERS_GEOJSON,
+    "snapshot_geojson": SNAPSHOT_GEOJSON,
 }

@@ -25,6 +25,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def last_modified(spark: SparkSession, path: str) -> int:
+    """Latest modification time (ms) of the files under ``path`` (0 when absent)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return 0
+    files = fs.listFiles(hpath, True)
+    newest = 0
+    while files.hasNext():
+        newest = max(newest, files.next().getModificationTime())
+    return newest
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))

@@ -65,7 +65,8 @@ def initial_centres(pts: DataFrame, key: str, k: int) -> DataFrame:
     return _as_centre_lists(seeds, key)
 
 
-def kmeans_assign(pts: DataFrame, key: str = "batch_id", k: int = 4, rounds: int = 5) -> DataFrame:
+def kmeans_assign(pts: DataFrame, key: str = "batch_id", k: int = 4, rounds: int = 5,
+                  max_broadcast_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
     """Cluster the located points of each group; returns the input rows plus ``cluster``.
 
     ``pts`` needs ``id``, ``key``, ``lon`` and ``lat``; rows without a point are
@@ -76,7 +77,7 @@ def kmeans_assign(pts: DataFrame, key: str = "batch_id", k: int = 4, rounds: int
     located = materialize(pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), "kmeans_points")
     centres = materialize(initial_centres(located, key, k), "kmeans_centres")
     # One row per group; later rounds never add groups, so one size check holds for all rounds.
-    small = centres.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
+    small = centres.limit(max_broadcast_groups + 1).count() <= max_broadcast_groups
     for _ in range(rounds):
         assigned = _assign(located, centres, key, small, k)
         means = assigned.groupBy(key, "cluster").agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"))

@@ -174,8 +174,9 @@ def with_cell(points: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> Da
             .withColumn("cell_y", F.floor(F.col("lat") * r)))
 
 
-def _indexed(points: DataFrame, index: DataFrame, how: str, cells_per_degree: int) -> DataFrame:
-    idx = broadcast_if_small(index, MAX_BROADCAST_CELLS)
+def _indexed(points: DataFrame, index: DataFrame, how: str, cells_per_degree: int,
+             max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
+    idx = broadcast_if_small(index, max_broadcast_cells)
     return with_cell(points, cells_per_degree).join(idx, ["cell_x", "cell_y"], how).drop("cell_x", "cell_y")
 
 
@@ -193,24 +194,26 @@ def matched_names(mode: str) -> Column:
 
 
 def assign_districts(points: DataFrame, index: DataFrame, mode: str = CONTAINS,
-                     cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
+                     cells_per_degree: int = CELLS_PER_DEGREE,
+                     max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
     """Inner spatial join: one row per (point row, district holding it), column ``name`` added.
 
     Rows without a point, or in no district, give no rows; a point in two
     districts gives two rows.
     """
     j = _indexed(points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), index, "inner",
-                 cells_per_degree)
+                 cells_per_degree, max_broadcast_cells)
     return j.select(*points.columns, F.explode(matched_names(mode)).alias("name"))
 
 
 def flag_covered(points: DataFrame, index: DataFrame, mode: str = COVERS,
-                 cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
+                 cells_per_degree: int = CELLS_PER_DEGREE,
+                 max_broadcast_cells: int = MAX_BROADCAST_CELLS) -> DataFrame:
     """Every point row once, with ``in_district`` true when some district holds it.
 
     Rows without a point get null.
     """
-    j = _indexed(points, index, "left", cells_per_degree)
+    j = _indexed(points, index, "left", cells_per_degree, max_broadcast_cells)
     located = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     flag = F.when(located, F.coalesce(F.size(matched_names(mode)) > 0, F.lit(False)))
     return j.select(*points.columns, flag.alias("in_district"))

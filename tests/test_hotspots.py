@@ -52,3 +52,16 @@ def test_density_kernel(spark):
     got = {(r.cell_x, r.cell_y): r.weight for r in density_heatmap(df).collect()}
     assert len(got) == 25 and got[(10, 20)] == 6 and got[(11, 21)] == 4 and got[(12, 18)] == 2
     assert sum(got.values()) == 2 * (3 + 8 * 2 + 16 * 1)
+
+
+def test_kmeans_without_broadcast_matches(spark):
+    rnd = random.Random(5)
+    rows = [(f"g{g}-{i:03d}", f"g{g}", 103.6 + rnd.random() * 0.4, 1.2 + rnd.random() * 0.3)
+            for g in range(3) for i in range(60)]
+    df = spark.createDataFrame(rows, "id string, batch_id string, lon double, lat double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = {r.id: r.cluster for r in kmeans_assign(df, "batch_id", 4, 5, max_broadcast_groups=0).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled == {r.id: r.cluster for r in kmeans_assign(df, "batch_id", 4, 5).collect()}

@@ -98,3 +98,21 @@ def test_grid_join_equals_brute_force(spark, index):
     for mode, k in ((CONTAINS, 0), (COVERS, 1)):
         want = {(pid, name) for pid, x, y in pts for name, rings in shapes.items() if _brute(x, y, rings)[k]}
         assert _pairs(spark, index, pts, mode) == want
+
+
+def test_shuffle_join_path_gives_the_same_pairs(spark):
+    from fleetlens.plans.batch import district_index
+    from fleetlens.sources.tables import observations
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.01")
+    idx = district_index(spark, folder)
+    pts = observations(spark, folder).select("id", "lon", "lat")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = assign_districts(pts, idx, COVERS, max_broadcast_cells=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        rows = {(r.id, r.name) for r in shuffled.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert rows == {(r.id, r.name) for r in assign_districts(pts, idx, COVERS).collect()}

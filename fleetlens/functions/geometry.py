@@ -51,6 +51,17 @@ def point_to_wkt(lon: Column, lat: Column) -> Column:
                   F.concat(F.lit("POINT("), double_text(lon), F.lit(" "), double_text(lat), F.lit(")")))
 
 
+def make_point(lon: Column, lat: Column, srid: int = 4326) -> Column:
+    """Point geometry as ``struct<lon, lat, srid>``; null when either coordinate is null."""
+    return F.when(lon.isNotNull() & lat.isNotNull(),
+                  F.struct(lon.alias("lon"), lat.alias("lat"), F.lit(srid).alias("srid")))
+
+
+def point_to_ewkt(lon: Column, lat: Column, srid: int = 4326) -> Column:
+    """``SRID=4326;POINT(lon lat)`` text, as a spatial database accepts it."""
+    return F.concat(F.lit(f"SRID={srid};"), point_to_wkt(lon, lat))
+
+
 def multipolygon_from_wkt(wkt: Column | str) -> Column:
     """``MULTIPOLYGON(((x y, ...), (hole)), ((...)))`` (or ``POLYGON``) to nested arrays.
 

@@ -70,3 +70,12 @@ def district_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``name, created_at, geometry`` with the WKT multipolygon parsed to nested arrays."""
     d = district_rows(spark, data_dir)
     return d.select("name", "created_at", multipolygon_from_wkt(F.col("location")).alias("geometry"))
+
+
+def union_observations(*frames: DataFrame) -> DataFrame:
+    """Concatenate observation frames by column name, keeping duplicates (each row is a taxi).
+    Columns missing from a frame are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -115,3 +115,26 @@ def minute_buckets(obs: DataFrame, day: str = "2024-04-30", tz: str = LOCAL_OFFS
     return (rows.groupBy(F.date_format(to_local("created_at", tz), "HHmm").alias("hhmm"))
             .agg(F.count(F.lit(1)).alias("points"),
                  F.sort_array(F.collect_list(F.struct("lon", "lat"))).alias("positions")))
+
+
+def poll_gaps(obs: DataFrame, max_gap_seconds: int = 90) -> DataFrame:
+    """Gaps in the poller's record: consecutive snapshot times more than
+    ``max_gap_seconds`` apart (``previous_at, created_at, gap_seconds``).
+
+    Snapshot times are distinct ``created_at`` values. Each UTC day is ordered
+    on its own (a window per day, never one global window), and the first time
+    of a day is paired with the last time of the nearest earlier day from the
+    per-day bounds (one row per day).
+    """
+    times = obs.select("created_at").distinct().withColumn("day", F.to_date("created_at"))
+    from pyspark.sql import Window
+    within = (times.withColumn("previous_at", F.lag("created_at").over(Window.partitionBy("day")
+                                                                        .orderBy("created_at")))
+              .where(F.col("previous_at").isNotNull()).select("previous_at", "created_at"))
+    days = times.groupBy("day").agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
+    nearest = (days.withColumn("previous_at", F.lag("last_at").over(Window.orderBy("day")))
+               .where(F.col("previous_at").isNotNull())
+               .select("previous_at", F.col("first_at").alias("created_at")))
+    pairs = within.unionByName(nearest)
+    gap = (F.unix_micros("created_at") - F.unix_micros("previous_at")) / 1_000_000
+    return pairs.select("previous_at", "created_at", gap.alias("gap_seconds")).where(F.col("gap_seconds") > max_gap_seconds)

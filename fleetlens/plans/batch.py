@@ -74,6 +74,11 @@ def distinct_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.distinct_snapshots(observation_rows(spark, data_dir))
 
 
+def poll_gaps(spark: SparkSession, data_dir: str, max_gap_seconds: int = 90) -> DataFrame:
+    """Where the once-a-minute poller missed polls: snapshot times more than 90 s apart."""
+    return S.poll_gaps(observation_rows(spark, data_dir), max_gap_seconds)
+
+
 def point_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with ``lon``, ``lat`` parsed from its point text."""
     return observations(spark, data_dir).select("id", "batch_id", "created_at", "lon", "lat")

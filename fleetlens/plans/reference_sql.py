@@ -419,6 +419,13 @@ SELECT batch_id, created_at,
 FROM pts GROUP BY batch_id, created_at
 """
 
+POLL_GAPS = """
+SELECT previous_at, created_at, (epoch_us(created_at) - epoch_us(previous_at)) / 1000000 AS gap_seconds
+FROM (SELECT created_at, lag(created_at) OVER (ORDER BY created_at) AS previous_at
+      FROM (SELECT DISTINCT timezone('UTC', created_at) AS created_at FROM taxi_points))
+WHERE previous_at IS NOT NULL AND (epoch_us(created_at) - epoch_us(previous_at)) / 1000000 > 90
+"""
+
 # Query name -> reference SQL, for the queries above.
 BY_QUERY = {
     "newest_snapshot_id": NEWEST_SNAPSHOT_ID,
@@ -464,4 +471,5 @@ BY_QUERY = {
     "district_refresh": DISTRICT_REFRESH,
     "district_centers_geojson": DISTRICT_CENTERS_GEOJSON,
     "snapshot_geojson": SNAPSHOT_GEOJSON,
+    "poll_gaps": POLL_GAPS,
 }

@@ -50,6 +50,7 @@ QUERIES = {
     "district_refresh": batch.district_refresh,
     "district_centers_geojson": batch.district_centers_geojson,
     "snapshot_geojson": batch.snapshot_geojson,
+    "poll_gaps": batch.poll_gaps,
 }
 
 ORDERED = {"district_taxi_availability", "district_counts_refresh"}

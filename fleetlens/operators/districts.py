@@ -33,12 +33,24 @@ def latest_district_counts(obs: DataFrame, index: DataFrame) -> DataFrame:
     return rank_districts(district_counts(latest_snapshot(obs), index, CONTAINS))
 
 
-def district_counts_with_calendar(latest: DataFrame, index: DataFrame) -> DataFrame:
+def district_counts_with_calendar(latest: DataFrame, index: DataFrame, districts: DataFrame | None = None,
+                                  time_of: str = "snapshot") -> DataFrame:
     """Per district of the given (newest) snapshot rows, boundary points included,
-    with the snapshot's weekday and ``HH:mm:ss`` clock time (UTC, no zone shift)."""
+    with a weekday and ``HH:mm:ss`` clock time (UTC, no zone shift).
+
+    ``time_of='snapshot'`` takes the greatest time of the district's counted
+    rows; ``time_of='district'`` takes the district's own insert time from
+    ``districts`` (``name, created_at``).
+    """
     counted = (assign_districts(latest, index, COVERS)
                .groupBy(F.col("name").alias("district"))
                .agg(F.count(F.lit(1)).alias("taxi_count"), F.max("created_at").alias("created_at")))
+    if time_of == "district":
+        own = districts.select(F.col("name").alias("district"), F.col("created_at").alias("district_at"))
+        counted = counted.join(own, "district").select("district", "taxi_count",
+                                                       F.col("district_at").alias("created_at"))
+    elif time_of != "snapshot":
+        raise ValueError(f"unknown time_of {time_of!r}")
     return rank_districts(counted.select(
         "district", "taxi_count", "created_at",
         F.dayofweek("created_at").cast("int").alias("dow"),

@@ -222,7 +222,8 @@ def district_counts_at_minute(spark: SparkSession, data_dir: str, minute: int =
                                        district_index(spark, data_dir), minute, as_of)
 
 
-def district_counts_refresh(spark: SparkSession, data_dir: str, publish_to: str | None = None) -> DataFrame:
+def district_counts_refresh(spark: SparkSession, data_dir: str, publish_to: str | None = None,
+                            time_of: str = "snapshot") -> DataFrame:
     """Newest snapshot per district with boundary points, plus weekday and ``HH:mm:ss``.
 
     The result replaces the published version at ``publish_to`` (a new
@@ -230,7 +231,8 @@ def district_counts_refresh(spark: SparkSession, data_dir: str, publish_to: str
     reruns it once a minute.
     """
     result = D.district_counts_with_calendar(points(S.newest_snapshot_rows(observation_rows(spark, data_dir))),
-                                             district_index(spark, data_dir))
+                                             district_index(spark, data_dir),
+                                             read_table(spark, data_dir, DISTRICTS), time_of)
     out = publish_to or work_folder(spark, "district_counts_refresh")
     result.write.mode("overwrite").parquet(out)
     return D.rank_districts(spark.read.parquet(out))

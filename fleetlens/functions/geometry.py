@@ -25,11 +25,20 @@ _POINT_RE = r"^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$"
 def point_from_wkt(wkt: Column | str) -> Column:
     """``POINT(lon lat)`` text to ``struct<lon double, lat double>``.
 
-    Null, malformed or non-numeric text gives null for both coordinates.
+    Null, malformed or non-numeric text gives null for both coordinates. The
+    canonical spelling (one space, no padding) is split with plain string
+    functions; any other spelling goes through the full pattern.
     """
     wkt = F.col(wkt) if isinstance(wkt, str) else wkt
-    lon = F.regexp_extract(wkt, _POINT_RE, 1).try_cast("double")
-    lat = F.regexp_extract(wkt, _POINT_RE, 2).try_cast("double")
+    body = F.substring(wkt, 7, F.length(wkt) - 7)
+    canonical = (wkt.startswith("POINT(") & wkt.endswith(")")
+                 & ((F.length(body) - F.length(F.replace(body, F.lit(" "), F.lit("")))) == 1))
+    lon_fast = F.substring_index(body, " ", 1).try_cast("double")
+    lat_fast = F.substring_index(body, " ", -1).try_cast("double")
+    lon_slow = F.regexp_extract(wkt, _POINT_RE, 1).try_cast("double")
+    lat_slow = F.regexp_extract(wkt, _POINT_RE, 2).try_cast("double")
+    lon = F.when(canonical, lon_fast).otherwise(lon_slow)
+    lat = F.when(canonical, lat_fast).otherwise(lat_slow)
     return F.struct(F.when(lat.isNotNull(), lon).alias("lon"), F.when(lon.isNotNull(), lat).alias("lat"))
 
 

@@ -6,9 +6,11 @@ once into grid cells of ``1 / cells_per_degree`` degrees:
 
 * a cell that no edge touches is either wholly inside or wholly outside the
   district; inside cells are kept as *full* and need no geometry test;
-* a cell that an edge may touch is a *boundary* cell and carries the district
-  edges of its latitude band lying at or right of the cell, which is all a
-  horizontal ray cast from a point of that cell can meet.
+* a cell that an edge may touch is a *boundary* cell. A horizontal ray cast
+  from one of its points meets only edges of its latitude band: those reaching
+  the cell's column are kept and tested exactly; those wholly to the right
+  reduce to a crossing parity plus the few endpoint latitudes in the band
+  where that parity flips.
 
 The index holds one row per cell with the candidate districts of that cell, so
 a point meets at most one index row: the join is an equi-join on the point's
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import broadcast_if_small, materialize
 
-CELLS_PER_DEGREE = 256
+CELLS_PER_DEGREE = 512
 # Largest number of index cells that is broadcast; above it the join shuffles
 # on the cell key (adaptive execution splits skewed cells).
 MAX_BROADCAST_CELLS = 4_000_000
@@ -88,17 +90,61 @@ def ray_stats(edges: Column, x: Column, y: Column, finish=None) -> Column:
 _NO_EDGES = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 
 
-def point_matches(full: Column, edges: Column, x: Column, y: Column, mode: str) -> Column:
-    """Whether a point of the cell lies in the district under ``mode``."""
+def _on_edge(e, x: Column, y: Column) -> Column:
+    a, b, c, d = e["x1"], e["y1"], e["x2"], e["y2"]
+    return (((c - a) * (y - b) - (x - a) * (d - b) == 0) & (x >= F.least(a, c)) & (x <= F.greatest(a, c))
+            & (y >= F.least(b, d)) & (y <= F.greatest(b, d)))
+
+
+def _crosses(e, x: Column, y: Column) -> Column:
+    a, b, c, d = e["x1"], e["y1"], e["x2"], e["y2"]
+    return ((b > y) != (d > y)) & ((((c - a) * (y - b) - (x - a) * (d - b)) > 0) == (d > b))
+
+
+def _edge_counts(es: Column, x: Column, y: Column) -> tuple[Column, Column]:
+    """``(on, n)`` for a point: on an edge (stops at the first hit), and how many
+    edges its ray crosses (an integer fold)."""
+    on = F.exists(es, lambda e: _on_edge(e, x, y))
+    n = F.aggregate(es, F.lit(0), lambda acc, e: acc + F.when(_crosses(e, x, y), 1).otherwise(0))
+    return on, n
+
+
+def _toggles_passed(toggles: Column, y: Column) -> Column:
+    """How many of the sorted, distinct ``toggles`` are <= ``y`` (compiled array functions)."""
+    ts = F.coalesce(toggles, F.array().cast("array<double>"))
+    position = F.array_position(F.sort_array(F.array_union(ts, F.array(y))), y)
+    return (position - 1 + F.when(F.array_contains(ts, y), 1).otherwise(0)).cast("int")
+
+
+def point_matches(full: Column, edges: Column, x: Column, y: Column, mode: str,
+                  parity: Column | None = None, toggles: Column | None = None) -> Column:
+    """Whether a point of the cell lies in the district under ``mode``.
+
+    ``edges`` are the district edges reaching the cell. Edges wholly to the
+    right of the cell are summarised by ``parity`` (crossings they give at the
+    bottom of the cell's band) and ``toggles`` (endpoint latitudes inside the
+    band where that parity flips, distinct and sorted).
+    """
+    on, n = _edge_counts(F.coalesce(edges, F.array().cast(_NO_EDGES)), x, y)
+    if parity is not None:
+        n = n + F.coalesce(parity, F.lit(0))
+    if toggles is not None:
+        n = n + _toggles_passed(toggles, y)
+    odd = (n % 2) == 1
     if mode == CONTAINS:
-        def finish(s):
-            return ~s["on"] & ((s["n"] % 2) == 1)
+        test = ~on & odd
     elif mode == COVERS:
-        def finish(s):
-            return s["on"] | ((s["n"] % 2) == 1)
+        test = on | odd
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    return full | ray_stats(F.coalesce(edges, F.array().cast(_NO_EDGES)), x, y, finish)
+    return full | test
+
+
+def _flips(latitudes: Column) -> Column:
+    """Latitudes that occur an odd number of times, distinct and sorted: equal
+    latitudes flip the parity back and cancel."""
+    odd = F.filter(latitudes, lambda t: (F.size(F.filter(latitudes, lambda u: u == t)) % 2) == 1)
+    return F.sort_array(F.array_distinct(odd))
 
 
 def build_district_index(shapes: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
@@ -146,20 +192,30 @@ def build_district_index(shapes: DataFrame, cells_per_degree: int = CELLS_PER_DE
 
     # Cells no edge touches: inside when their centre is inside.
     clean = cells.join(boundary, ["name", "cx", "cy"], "left_anti").join(band_edges, ["name", "cy"], "left")
-    centre = ray_stats(F.coalesce(F.col("band"), F.array().cast(
-        "array<struct<x1:double,y1:double,x2:double,y2:double>>")),
+    centre = ray_stats(F.coalesce(F.col("band"), F.array().cast(_NO_EDGES)),
         (F.col("cx") + 0.5) / r, (F.col("cy") + 0.5) / r)
     full = (clean.where((centre["n"] % 2) == 1)
             .select("cx", "cy", F.struct(F.col("name"), F.lit(True).alias("full"),
-                                         F.lit(None).cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")
-                                         .alias("edges")).alias("entry")))
-
-    # Boundary cells keep the band's edges that reach the cell or lie right of it.
-    cell_x0 = F.col("cx") / r
+                                         F.lit(None).cast(_NO_EDGES).alias("edges"),
+                                         F.lit(None).cast("int").alias("parity"),
+                                         F.lit(None).cast("array<double>").alias("toggles")).alias("entry")))
+
+    # Boundary cells keep the band's edges that reach the cell's columns. Edges
+    # wholly right of the cell cross the ray at height y exactly when one of
+    # their latitudes is <= y and the other is not, so they reduce to a parity
+    # at the band's bottom plus the endpoint latitudes inside the band.
+    x_left, x_right = F.col("cx") / r, (F.col("cx") + 1) / r
+    y_bottom, y_top = F.col("cy") / r, (F.col("cy") + 1) / r
+    right = F.filter("band", lambda s: F.least(s["x1"], s["x2"]) > x_right)
+    ends = F.flatten(F.transform(right, lambda s: F.array(s["y1"], s["y2"])))
     part = (boundary.join(band_edges, ["name", "cy"])
             .select("cx", "cy", F.struct(
                 F.col("name"), F.lit(False).alias("full"),
-                F.filter("band", lambda s: F.greatest(s["x1"], s["x2"]) >= cell_x0).alias("edges"))
+                F.transform(F.filter("band", lambda s: (F.greatest(s["x1"], s["x2"]) >= x_left)
+                                     & (F.least(s["x1"], s["x2"]) <= x_right)),
+                            lambda s: F.struct(s["x1"], s["y1"], s["x2"], s["y2"])).alias("edges"),
+                (F.size(F.filter(ends, lambda t: t <= y_bottom)) % 2).cast("int").alias("parity"),
+                _flips(F.filter(ends, lambda t: (t > y_bottom) & (t < y_top))).alias("toggles"))
                 .alias("entry")))
 
     index = (full.unionByName(part).groupBy("cx", "cy")
@@ -189,7 +245,8 @@ def matched_names(mode: str) -> Column:
     only = F.col("entries")[0]
     single_full = (F.size("entries") == 1) & only["full"]
     hits = F.filter(F.col("entries"),
-                    lambda ent: point_matches(ent["full"], ent["edges"], F.col("lon"), F.col("lat"), mode))
+                    lambda ent: point_matches(ent["full"], ent["edges"], F.col("lon"), F.col("lat"), mode,
+                                              ent["parity"], ent["toggles"]))
     return F.when(single_full, F.array(only["name"])).otherwise(F.transform(hits, lambda ent: ent["name"]))
 
 
@@ -199,11 +256,18 @@ def assign_districts(points: DataFrame, index: DataFrame, mode: str = CONTAINS,
     """Inner spatial join: one row per (point row, district holding it), column ``name`` added.
 
     Rows without a point, or in no district, give no rows; a point in two
-    districts gives two rows.
+    districts gives two rows. The join uses the index flattened to one row per
+    (cell, district), and keeps a pair when the cell lies wholly inside the
+    district or the edge test holds; the compiled ``OR`` skips the edge test
+    for whole cells, which hold most points.
     """
-    j = _indexed(points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), index, "inner",
-                 cells_per_degree, max_broadcast_cells)
-    return j.select(*points.columns, F.explode(matched_names(mode)).alias("name"))
+    flat = index.select("cell_x", "cell_y", F.inline("entries"))
+    idx = broadcast_if_small(flat, max_broadcast_cells)
+    located = with_cell(points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), cells_per_degree)
+    j = located.join(idx, ["cell_x", "cell_y"])
+    return (j.where(point_matches(F.col("full"), F.col("edges"), F.col("lon"), F.col("lat"), mode,
+                                  F.col("parity"), F.col("toggles")))
+            .select(*points.columns, "name"))
 
 
 def flag_covered(points: DataFrame, index: DataFrame, mode: str = COVERS,

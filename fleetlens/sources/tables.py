@@ -52,9 +52,10 @@ def observation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def points(obs: DataFrame) -> DataFrame:
     """Observations with the WKT point replaced by ``lon``, ``lat`` doubles (null when absent)."""
     cols = [c for c in obs.columns if c != "location"]
-    # The one-element ``inline`` parses each point once per row: later filters
-    # and grid keys refer to its output columns instead of repeating the parse.
-    return obs.select(*cols, F.inline(F.array(point_from_wkt(F.col("location")))))
+    # ``stack(1, ...)`` emits the parsed pair once per row as new columns, so
+    # later filters and grid keys refer to them instead of repeating the parse.
+    parsed = obs.select(*cols, point_from_wkt(F.col("location")).alias("_pt"))
+    return parsed.selectExpr(*[f"`{c}`" for c in cols], "stack(1, _pt.lon, _pt.lat) AS (lon, lat)")
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.session import materialize
 
 # Largest number of groups whose centres are broadcast to the points.
-MAX_BROADCAST_GROUPS = 2_000_000
+MAX_BROADCAST_GROUPS = 500_000
 
 
 

@@ -38,7 +38,7 @@ from fleetlens.session import broadcast_if_small, materialize
 CELLS_PER_DEGREE = 512
 # Largest number of index cells that is broadcast; above it the join shuffles
 # on the cell key (adaptive execution splits skewed cells).
-MAX_BROADCAST_CELLS = 4_000_000
+MAX_BROADCAST_CELLS = 1_000_000
 
 CONTAINS = "contains"
 COVERS = "covers"

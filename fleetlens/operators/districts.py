@@ -63,6 +63,13 @@ def snapshot_district_counts(obs: DataFrame, index: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def snapshot_time_district_counts(obs: DataFrame, index: DataFrame) -> DataFrame:
+    """``batch_id, created_at, name, count`` per poll: a batch id kept across
+    several polls is counted separately for each of its times."""
+    return (assign_districts(obs, index, CONTAINS).groupBy("batch_id", "created_at", "name")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
 def windowed_district_counts(obs: DataFrame, index: DataFrame, window: str = "15 seconds") -> DataFrame:
     """Points per district in tumbling, epoch-aligned event-time windows ``[start, start + w)``."""
     return (assign_districts(obs, index, CONTAINS)

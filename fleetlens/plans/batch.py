@@ -209,6 +209,12 @@ def snapshot_district_counts(spark: SparkSession, data_dir: str, table: str | No
     return spark.read.parquet(out)
 
 
+def snapshot_time_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of every poll (batch id and time) per district, strict containment."""
+    return D.snapshot_time_district_counts(
+        observations(spark, data_dir).select("batch_id", "created_at", "lon", "lat"), district_index(spark, data_dir))
+
+
 def windowed_district_counts(spark: SparkSession, data_dir: str, window: str = "15 seconds") -> DataFrame:
     """Points per district in every 15-second event-time window of the whole history."""
     return D.windowed_district_counts(observations(spark, data_dir).select("created_at", "lon", "lat"),

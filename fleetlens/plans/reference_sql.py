@@ -138,6 +138,10 @@ SNAPSHOT_DISTRICT_COUNTS = f"""WITH {_SPATIAL}
 SELECT p.batch_id, i.name, count(*) AS count FROM inside i JOIN pts p USING (rk) GROUP BY 1, 2
 """
 
+SNAPSHOT_TIME_DISTRICT_COUNTS = f"""WITH {_SPATIAL}
+SELECT p.batch_id, p.created_at, i.name, count(*) AS count FROM inside i JOIN pts p USING (rk) GROUP BY 1, 2, 3
+"""
+
 WINDOWED_DISTRICT_COUNTS = f"""WITH {_SPATIAL}
 SELECT make_timestamp((epoch_us(p.created_at) // 15000000) * 15000000) AS window_start,
        make_timestamp((epoch_us(p.created_at) // 15000000) * 15000000 + 15000000) AS window_end,
@@ -472,4 +476,5 @@ BY_QUERY = {
     "district_centers_geojson": DISTRICT_CENTERS_GEOJSON,
     "snapshot_geojson": SNAPSHOT_GEOJSON,
     "poll_gaps": POLL_GAPS,
+    "snapshot_time_district_counts": SNAPSHOT_TIME_DISTRICT_COUNTS,
 }

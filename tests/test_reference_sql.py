@@ -51,6 +51,7 @@ QUERIES = {
     "district_centers_geojson": batch.district_centers_geojson,
     "snapshot_geojson": batch.snapshot_geojson,
     "poll_gaps": batch.poll_gaps,
+    "snapshot_time_district_counts": batch.snapshot_time_district_counts,
 }
 
 ORDERED = {"district_taxi_availability", "district_counts_refresh"}

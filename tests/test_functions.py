@@ -75,3 +75,21 @@ def test_decode_messages(spark):
     assert all(rows[i].batch_id is None and rows[i].lon is None for i in (1, 2, 3))
     assert (rows[5].batch_id, rows[5].lon, rows[5].lat) == ("y", None, 1.2)
     assert (rows[6].lon, rows[6].lat) == (None, None)
+
+
+def test_jobs_pin_the_session_clock_to_utc(spark):
+    from fleetlens.plans import batch
+    from tests.conftest import data_dir
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        rows = batch.snapshot_calendar_refresh(spark, data_dir("sf0.01"), tempfile_folder()).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    first = min(rows, key=lambda r: r.created_at)
+    assert first.created_at == dt.datetime(2024, 3, 1, 16, 44, 31, 322032)
+    assert (first.dow, first.time) == (7, 44)
+
+
+def tempfile_folder() -> str:
+    import tempfile
+    return tempfile.mkdtemp(prefix="fleetlens-utc-") + "/calendar"

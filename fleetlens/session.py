@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,10 +83,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
 
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared

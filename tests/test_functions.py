@@ -93,3 +93,25 @@ def test_jobs_pin_the_session_clock_to_utc(spark):
 def tempfile_folder() -> str:
     import tempfile
     return tempfile.mkdtemp(prefix="fleetlens-utc-") + "/calendar"
+
+
+def test_poll_gaps_across_midnight(spark):
+    from fleetlens.operators.snapshots import poll_gaps
+    times = [dt.datetime(2024, 4, 1, 23, 58, 0), dt.datetime(2024, 4, 1, 23, 59, 30),
+             dt.datetime(2024, 4, 2, 0, 1, 0), dt.datetime(2024, 4, 2, 0, 2, 31), dt.datetime(2024, 4, 2, 0, 2, 31),
+             dt.datetime(2024, 4, 4, 0, 0, 0)]
+    df = spark.createDataFrame([(f"b{i}", t) for i, t in enumerate(times)], "batch_id string, created_at timestamp")
+    got = sorted((r.previous_at, r.created_at, r.gap_seconds) for r in poll_gaps(df).collect())
+    assert got == [(dt.datetime(2024, 4, 2, 0, 1, 0), dt.datetime(2024, 4, 2, 0, 2, 31), 91.0),
+                   (dt.datetime(2024, 4, 2, 0, 2, 31), dt.datetime(2024, 4, 4, 0, 0, 0), 172649.0)]
+
+
+def test_refresh_counts_with_district_insert_time(spark):
+    from fleetlens.plans import batch
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.01")
+    snap = {r.district: r for r in batch.district_counts_refresh(spark, folder).collect()}
+    own = {r.district: r for r in batch.district_counts_refresh(spark, folder, time_of="district").collect()}
+    inserted = {r.name: r.created_at for r in spark.read.parquet(f"{folder}/districts.parquet").collect()}
+    assert set(own) == set(snap)
+    assert all(own[d].taxi_count == snap[d].taxi_count and own[d].created_at == inserted[d] for d in own)

@@ -45,3 +45,12 @@ def test_kmeans_seeds_limit_each_group_before_the_shuffle(spark):
 def test_distinct_snapshots_aggregate_before_the_shuffle(spark):
     text = plan(S.distinct_snapshots(observation_rows(spark, SF)))
     assert text.count("HashAggregate") >= 2
+
+
+def test_poll_summary_is_broadcast_at_run_time(spark):
+    from fleetlens.sources import feeds
+    from fleetlens.sources.tables import read_table
+    df = feeds.stamp_snapshots(read_table(spark, SF, "feed_pages"))
+    df.collect()
+    text = plan(df)
+    assert "isFinalPlan=true" in text and "BroadcastHashJoin" in text and "SortMergeJoin" not in text

@@ -40,6 +40,8 @@ SIMILAR_PERCENT = 80
 # Slots of the count table behind the rare-first order.
 COUNT_SLOTS = 1 << 21
 MAX_BROADCAST_IDS = 1_000_000
+# Cells of the bitmaps that candidates are compared on before their whole sets travel.
+FINE_CELLS = 4096
 _U = np.uint64
 
 
@@ -71,12 +73,18 @@ def by_row(rows: np.ndarray, n: int) -> np.ndarray:
     return np.argsort(rows.astype(np.uint16) if n < 65536 else rows, kind="stable")
 
 
-def _signatures(sets: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    """Four 64-bit words per row: the parity of the set's members in 256 cells."""
-    cells = (sets & _U(255)).astype(np.int64)
-    rows = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    odd = (np.bincount(rows * 256 + cells, minlength=(len(at) - 1) * 256) & 1).astype(np.uint8).reshape(-1, 256)
-    return list(np.packbits(odd, axis=1).view(np.int64).reshape(-1, 4).T)
+def parity_bits(sets: np.ndarray, at: np.ndarray, cells: int) -> np.ndarray:
+    """Per row, packed bits: whether an odd number of the set's members fall in each cell.
+
+    Two rows' bits differ in no more cells than their sets differ in members."""
+    out = np.empty((len(at) - 1, cells // 8), dtype=np.uint8)
+    for first in range(0, len(out), 1024):
+        end = min(first + 1024, len(out))
+        rows = np.repeat(np.arange(end - first), np.diff(at[first:end + 1]))
+        cell = (sets[at[first]:at[end]] % _U(cells)).astype(np.int64)
+        odd = np.bincount(rows * cells + cell, minlength=(end - first) * cells) & 1
+        out[first:end] = np.packbits(odd.astype(np.uint8)).reshape(-1, cells // 8)
+    return out
 
 
 def _count_shingles(docs: DataFrame, n: int) -> np.ndarray:
@@ -110,7 +118,7 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
                 keys = [(s[at[1:]] - s[at[:-1]]).view(np.int64) for s in sums]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(np.diff(at), pa.int64()), *map(pa.array, keys),
-                     *map(pa.array, _signatures(sets, at))],
+                     *map(pa.array, parity_bits(sets, at, 256).view(np.int64).T)],
                     names=["id", "size", "k1", "k2", "s1", "s2", "s3", "s4"])
 
     return docs.select("id", "text").mapInArrow(describe, "id long, size long, k1 long, k2 long, s1 long, s2 long, s3 long, s4 long")
@@ -157,8 +165,8 @@ def _may_match(percent: int, positions: bool) -> F.Column:
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the similarity.
 
-    The sets of the documents concerned are cut again from their texts. Each pair
-    brings the smaller id's set to the other's, where the overlap is counted."""
+    The sets of the documents concerned are cut again from their texts. Finer bitmaps
+    drop most of the pairs that fall short; the sets of the others meet and are counted."""
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "join-candidates")
     texts = docs.select("id", "text").join(broadcast_if_small(ids, MAX_BROADCAST_IDS), "id", "left_semi")
 
@@ -168,9 +176,22 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
                 sets, at = shingle_sets(data, bounds, n)
                 column = pa.Array.from_buffers(pa.large_binary(), end - first,
                                                [None, pa.py_buffer((at * 8).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(sets))])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), column.cast(pa.binary())], names=["id", "members"])
+                bits = [x.tobytes() for x in parity_bits(sets, at, FINE_CELLS)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(np.diff(at), pa.int64()),
+                                                  pa.array(bits, pa.binary()), column.cast(pa.binary())], names=["id", "size", "bits", "members"])
+
+    sets = materialize(texts.mapInArrow(cut, "id long, size long, bits binary, members binary"), "join-sets")
 
-    sets = materialize(texts.mapInArrow(cut, "id long, members binary"), "join-sets")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, FINE_CELLS // 64) for c in (3, 4))
+            differing = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * differing <= (100 - percent) * np.asarray(batch.column(2))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(near))
+
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("size").alias("m"), F.col("bits").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("size").alias("n"), F.col("bits").alias("y")), "b"))
+    pairs = materialize(both.select("a", "b", F.col("m") + F.col("n"), "x", "y").mapInArrow(compare, "a long, b long"), "join-near-pairs")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

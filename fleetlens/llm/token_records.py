@@ -36,9 +36,9 @@ from fleetlens.session import work_folder
 
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-ENCODE_BLOCK = 8 << 20
+ENCODE_BLOCK = 4 << 20
 # Words whose ids a worker remembers; beyond that it starts afresh.
-MEMORY_WORDS = 3_000_000
+MEMORY_WORDS = 1_200_000
 INDEX_SCHEMA = "id long, file string, part int, offset long, length long, width int, n_tokens long, tokens_before long"
 
 

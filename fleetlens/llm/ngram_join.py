@@ -40,8 +40,9 @@ SIMILAR_PERCENT = 80
 # Slots of the count table behind the rare-first order.
 COUNT_SLOTS = 1 << 21
 MAX_BROADCAST_IDS = 1_000_000
-# Cells of the bitmaps that candidates are compared on before their whole sets travel.
-FINE_CELLS = 4096
+# Cells of the bitmaps that candidates are compared on within the join, and before their whole sets travel.
+CELLS, FINE_CELLS = 1024, 4096
+SIGNATURE = [f"s{k}" for k in range(CELLS // 64)]
 _U = np.uint64
 
 
@@ -118,10 +119,10 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
                 keys = [(s[at[1:]] - s[at[:-1]]).view(np.int64) for s in sums]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first), pa.array(np.diff(at), pa.int64()), *map(pa.array, keys),
-                     *map(pa.array, parity_bits(sets, at, 256).view(np.int64).T)],
-                    names=["id", "size", "k1", "k2", "s1", "s2", "s3", "s4"])
+                     *map(pa.array, parity_bits(sets, at, CELLS).view(np.int64).T)],
+                    names=["id", "size", "k1", "k2", *SIGNATURE])
 
-    return docs.select("id", "text").mapInArrow(describe, "id long, size long, k1 long, k2 long, s1 long, s2 long, s3 long, s4 long")
+    return docs.select("id", "text").mapInArrow(describe, ", ".join(f"{c} long" for c in ("id", "size", "k1", "k2", *SIGNATURE)))
 
 
 def _prefixes(docs: DataFrame, n: int, percent: int, table: Broadcast) -> DataFrame:
@@ -158,7 +159,7 @@ def _may_match(percent: int, positions: bool) -> F.Column:
         rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
         before = F.least("a.place", "b.place")
         return passes & ((100 + percent) * (rest + before) >= percent * total)
-    differing = sum((F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in ("s1", "s2", "s3", "s4")), F.lit(0))
+    differing = sum((F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in SIGNATURE), F.lit(0))
     return passes & ((100 + percent) * differing <= (100 - percent) * total)
 
 
@@ -217,7 +218,7 @@ def similar_classes(docs: DataFrame, *, n: int = NGRAM, percent: int = SIMILAR_P
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     described = materialize(_describe(docs, n), "join-described")
     firsts = described.where("size > 0").groupBy("k1", "k2", "size").agg(
-        F.min("id").alias("id"), *(F.first(s).alias(s) for s in ("s1", "s2", "s3", "s4")))
+        F.min("id").alias("id"), *(F.min(s).alias(s) for s in SIGNATURE))
     firsts = materialize(firsts, "join-representatives")
     table = docs.sparkSession.sparkContext.broadcast(_count_shingles(docs, n))
 
@@ -226,10 +227,11 @@ def similar_classes(docs: DataFrame, *, n: int = NGRAM, percent: int = SIMILAR_P
     singles = docs.join(broadcast_if_small(copies, MAX_BROADCAST_IDS), "id", "left_anti")
     prefixes = materialize(_prefixes(singles, n, percent, table), "join-prefixes")
     leaders = prefixes.groupBy("shingle").agg(
-        F.min(F.struct("place", "size", "id")).alias("leader"), F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = materialize(prefixes.join(leaders.select("shingle", "leader"), "shingle"), "join-members")
+        F.min(F.struct("place", "size", "id")).alias("leader"), F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n")).where("low < high")
+    leaders = materialize(leaders.select("shingle", "leader", "n"), "join-leaders")
+    members = materialize(prefixes.join(leaders, "shingle"), "join-members")
 
-    signed = firsts.select("id", "size", "s1", "s2", "s3", "s4")
+    signed = firsts.select("id", "size", *SIGNATURE)
 
     def filtered(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(signed.alias("a"), F.col("x") == F.col("a.id")).join(signed.alias("b"), F.col("y") == F.col("b.id"))
@@ -242,7 +244,8 @@ def similar_classes(docs: DataFrame, *, n: int = NGRAM, percent: int = SIMILAR_P
     first_links = _verified(materialize(filtered(to_leader), "join-leader-pairs"), docs, n, percent)
     classes = connected_components(first_links)
 
-    placed = (members.join(classes, F.col("id") == F.col("node"), "left")
+    # Shingles of only two documents are done: one of the two was the leader.
+    placed = (members.where("n > 2").join(classes, F.col("id") == F.col("node"), "left")
               .select("shingle", "id", "size", "place", F.col("leader.id").alias("leader"), F.coalesce("component", "id").alias("component")))
     heads = classes.select(F.col("node").alias("leader"), F.col("component").alias("head"))
     placed = materialize(placed.join(heads, "leader", "left").withColumn("head", F.coalesce("head", "leader"))

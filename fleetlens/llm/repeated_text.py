@@ -157,7 +157,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         rows = materialize(rows, "repeats-members")
         key = ["bucket"] if finer else ["bucket", "inner"]
         buckets = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min("inner").alias("low"), F.max("inner").alias("high")).where("n > 1")
-        shared = materialize(rows.join(buckets.select(*key, (F.col("low") == F.col("high")).alias("alike")), key), "repeats-shared")
+        # As a table of its own, so that the join can split the members of a very large bucket over tasks.
+        buckets = materialize(buckets.select(*key, (F.col("low") == F.col("high")).alias("alike")), "repeats-buckets")
+        shared = materialize(rows.join(buckets, key), "repeats-shared")
         found.append(shared.where("alike"))
         if finer:
             # Members alike within a mixed bucket repeat as well; one of each kind goes on, to meet the others' windows.

@@ -91,16 +91,17 @@ def count_four_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Count of every character four-gram over all running text, as ``(gram, n)``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** 4, dtype=np.int64)
+        seen, total = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         for batch in batches:
             for _, _, data, bounds in tb.text_blocks(batch.column(0)):
                 grams, at = four_grams(data, bounds)
                 running = tb.row_sums(_MARKS[data], bounds) <= RUNNING_TEXT_MARKS * np.diff(bounds)
                 grams, n = np.unique(grams[np.repeat(running, np.diff(at))], return_counts=True)
-                total[grams] += n
-        seen = np.flatnonzero(total)
-        for part in np.array_split(seen, len(seen) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(total[part], pa.int64())], names=["gram", "n"])
+                seen, which = np.unique(np.concatenate([seen, grams]), return_inverse=True)
+                total = np.bincount(which, weights=np.concatenate([total, n]), minlength=len(seen)).astype(np.int64)
+        for first in range(0, len(seen), 100_000):
+            part = slice(first, first + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(seen[part], pa.int64()), pa.array(total[part], pa.int64())], names=["gram", "n"])
 
     return docs.select(F.col(text_col).cast("string")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 

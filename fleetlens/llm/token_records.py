@@ -36,7 +36,7 @@ from fleetlens.session import work_folder
 
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-ENCODE_BLOCK = 4 << 20
+ENCODE_BLOCK = 2 << 20
 # Words whose ids a worker remembers; beyond that it starts afresh.
 MEMORY_WORDS = 1_200_000
 INDEX_SCHEMA = "id long, file string, part int, offset long, length long, width int, n_tokens long, tokens_before long"
@@ -97,12 +97,13 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.known = np.zeros(0, dtype=np.uint64)  # sorted hashes of the pieces, and where each one's ids are
+        self.slots = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 16, dtype=np.int64)
         self.used = 0
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         # Lines of many words cost less than single words; a separator shows where each ends.
         lines = [k for k, w in enumerate(words) if SEPARATOR not in w] if len(self.separator) == 1 else []
         alone = sorted(set(range(len(words))) - set(lines))
@@ -122,7 +123,10 @@ class WordEncoder:
         self.ends[n + 1:n + 1 + len(words)] = self.used + np.cumsum(sizes, dtype=np.int64)
         self.ids[self.used:self.used + len(ids)] = ids
         self.used += len(ids)
-        self.slots.update(zip([hashes[k] for k in order], range(n, n + len(words))))
+        known = np.concatenate([self.known, hashes[order]])
+        slots = np.concatenate([self.slots, np.arange(n, n + len(words))])
+        rank = np.argsort(known, kind="stable")
+        self.known, self.slots = known[rank], slots[rank]
 
     def _encode(self, texts: list[str]) -> Iterator:
         for first in range(0, len(texts), 1000):
@@ -135,13 +139,11 @@ class WordEncoder:
         distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.slots) + len(distinct) > max(MEMORY_WORDS, len(distinct)):
             self._forget()
-        keys = distinct.tolist()
-        new = [k for k, h in enumerate(keys) if h not in self.slots]
-        if new:
+        new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
+        if len(new):
             spans = zip(firsts[at[new]].tolist(), lasts[at[new]].tolist())
-            raw = data.tobytes()
-            self._learn([keys[k] for k in new], [raw[s:e].decode("utf-8", "replace") for s, e in spans])
-        slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[which]
+            self._learn(distinct[new], [data[s:e].tobytes().decode("utf-8", "replace") for s, e in spans])
+        slots = self.slots[np.searchsorted(self.known, distinct)][which]
         starts, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ends = before[np.searchsorted(firsts, bounds)] + np.arange(len(bounds))  # with one end id after each row

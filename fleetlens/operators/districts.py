@@ -8,7 +8,7 @@ partial row per task, not a skewed shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import bounds, multipolygon_geojson
@@ -145,6 +145,63 @@ def refresh_districts(current: DataFrame, updates: DataFrame) -> DataFrame:
         .otherwise(F.col("geometry")).alias("geometry"))
 
 
+def changed_outlines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Districts of ``new`` that ``old`` lacks or holds with another outline."""
+    before = old.select("name", F.col("geometry").alias("before"))
+    return new.join(before, "name", "left").where(~F.col("geometry").eqNullSafe(F.col("before"))).drop("before")
+
+
+def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``batch_id, name, old_count, new_count`` where two snapshot count tables differ."""
+    zero = F.lit(0).cast("long")
+    both = (old.select("batch_id", "name", F.col("count").alias("old_count"), zero.alias("new_count"))
+            .union(new.select("batch_id", "name", zero, "count")))
+    return (both.groupBy("batch_id", "name").agg(F.sum("old_count").alias("old_count"), F.sum("new_count").alias("new_count"))
+            .where("old_count <> new_count"))
+
+
+def apply_count_changes(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The snapshot count table after ``changes``; counts that fall to zero are gone."""
+    moved = changes.select("batch_id", "name", (F.col("new_count") - F.col("old_count")).alias("count"))
+    return (counts.select("batch_id", "name", "count").union(moved).groupBy("batch_id", "name")
+            .agg(F.sum("count").alias("count")).where("count > 0"))
+
+
+def weekly_slot(created_at: str, tz: str = LOCAL_OFFSET) -> list[Column]:
+    """Local weekday and hour."""
+    local = to_local(created_at, tz)
+    return [F.dayofweek(local).cast("int").alias("dow"), F.hour(local).cast("int").alias("hour")]
+
+
+def fit_availability(names: DataFrame, polls: DataFrame, counts: DataFrame, weekday_polls: int = 240) -> DataFrame:
+    """Forecast model ``name, dow, hour, predicted``: expected taxis of each district in
+    each of the week's 168 local hours.
+
+    A slot's own mean is drawn towards the district's mean at that hour on any day, which
+    weighs as much as ``weekday_polls`` polls. Hours never polled take the district's
+    overall mean, and districts never occupied are expected to stay empty.
+    """
+    slots = polls.groupBy(*weekly_slot("created_at")).agg(F.count(F.lit(1)).alias("polls"))
+    taxis = counts.groupBy("name", *weekly_slot("created_at")).agg(F.sum("count").alias("taxis"))
+    week = (names.select("name", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("dow"))
+            .select("name", "dow", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
+    week = week.join(slots, ["dow", "hour"], "left").join(taxis, ["name", "dow", "hour"], "left").fillna(0, ["polls", "taxis"])
+
+    def mean(*keys: str) -> Column:
+        over = Window.partitionBy(*keys)
+        return F.try_divide(F.sum("taxis").over(over), F.sum("polls").over(over))
+
+    usual = F.coalesce(mean("name", "hour"), mean("name"), F.lit(0.0))
+    return week.withColumn("usual", usual).select("name", "dow", "hour", (
+        (F.col("taxis") + weekday_polls * F.col("usual")) / (F.col("polls") + weekday_polls)).alias("predicted"))
+
+
+def forecast_availability(polls: DataFrame, model: DataFrame) -> DataFrame:
+    """``batch_id, created_at, name, predicted`` for every poll and district of the model."""
+    return (polls.select("batch_id", "created_at", *weekly_slot("created_at")).join(model, ["dow", "hour"])
+            .select("batch_id", "created_at", "name", "predicted"))
+
+
 def top_per_group(df: DataFrame, keys: list[str], order: list, n: int) -> DataFrame:
     """First ``n`` rows per group; the rank filter is applied before the shuffle."""
     w = Window.partitionBy(*keys).orderBy(*order)

@@ -138,3 +138,21 @@ def poll_gaps(obs: DataFrame, max_gap_seconds: int = 90) -> DataFrame:
     pairs = within.unionByName(nearest)
     gap = (F.unix_micros("created_at") - F.unix_micros("previous_at")) / 1_000_000
     return pairs.select("previous_at", "created_at", gap.alias("gap_seconds")).where(F.col("gap_seconds") > max_gap_seconds)
+
+
+def reconcile_observations(table: DataFrame, topic: DataFrame) -> DataFrame:
+    """Per poll, how many observations two sinks hold and how many only one of them holds.
+
+    Both sides are ``batch_id, created_at, lon, lat`` rows; a position missing either
+    coordinate is no position, and all of these are equal. Equal observations pair off
+    one to one, so a message sent twice leaves one over on the topic side.
+    """
+    position = F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), F.struct("lon", "lat")).alias("position")
+    sides = [side.select("batch_id", "created_at", position, F.lit(a).alias("in_table"), F.lit(b).alias("in_topic"))
+             for side, a, b in ((table, 1, 0), (topic, 0, 1))]
+    equal = sides[0].union(sides[1]).groupBy("batch_id", "created_at", "position").agg(
+        F.sum("in_table").alias("a"), F.sum("in_topic").alias("b"))
+    return equal.groupBy("batch_id", "created_at").agg(
+        F.sum("a").alias("table_points"), F.sum("b").alias("topic_points"),
+        F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("only_table"),
+        F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("only_topic"))

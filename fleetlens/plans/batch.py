@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.geometry import bounds, in_service_area, point_to_wkt, ring_count
+from fleetlens.functions.messages import valid_messages
 from fleetlens.functions.timefmt import iso_text
 from fleetlens.operators import districts as D
 from fleetlens.operators import hotspots as H
 from fleetlens.operators import snapshots as S
 from fleetlens.operators.spatial import CONTAINS, COVERS, assign_districts, build_district_index, flag_covered
-from fleetlens.session import work_folder
+from fleetlens.session import materialize, work_folder
 from fleetlens.sinks.files import append_table, read_or_empty, write_json_records
 from fleetlens.sources import feeds as F_
-from fleetlens.sources.tables import (DISTRICT_RESPONSES, DISTRICTS, FEED_PAGES, district_shapes,
+from fleetlens.sources.tables import (DISTRICT_RESPONSES, DISTRICTS, FEED_PAGES, MESSAGES, district_shapes,
                                       last_modified, observation_rows, observations, points, read_table,
                                       table_path)
 
@@ -79,6 +80,19 @@ def poll_gaps(spark: SparkSession, data_dir: str, max_gap_seconds: int = 90) ->
     return S.poll_gaps(observation_rows(spark, data_dir), max_gap_seconds)
 
 
+def topic_table_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which observations of each poll reached only the table or only the topic.
+
+    The topic keeps a limited time; table rows from before its earliest message are left out.
+    """
+    topic = materialize(valid_messages(read_table(spark, data_dir, MESSAGES)).drop("partition_id", "msg_offset"), "topic-observations")
+    earliest = topic.agg(F.unix_micros(F.min("created_at"))).first()[0]
+    table = observation_rows(spark, data_dir)
+    if earliest is not None:
+        table = table.where(F.col("created_at") >= F.timestamp_micros(F.lit(earliest)))
+    return S.reconcile_observations(points(table), topic)
+
+
 def point_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with ``lon``, ``lat`` parsed from its point text."""
     return observations(spark, data_dir).select("id", "batch_id", "created_at", "lon", "lat")
@@ -290,6 +304,46 @@ def district_refresh(spark: SparkSession, data_dir: str, target: str | None = No
     return spark.read.parquet(out)
 
 
+def boundary_change_recount(spark: SparkSession, data_dir: str, counts: str | None = None,
+                            corrected: str | None = None) -> DataFrame:
+    """Correct the snapshot count table after district outlines changed, and report what changed.
+
+    Only districts whose outline differs after the refresh are counted again, over the whole
+    history. ``counts`` is the count table (made from the stored outlines when not given); its
+    new version goes to ``corrected``. A run on a corrected table reports and changes nothing.
+    """
+    held = spark.read.parquet(counts) if counts else snapshot_district_counts(spark, data_dir)
+    current = district_shapes(spark, data_dir)
+    updates = F_.district_geojson_parse(read_table(spark, data_dir, DISTRICT_RESPONSES))
+    moved = materialize(D.changed_outlines(current, D.refresh_districts(current, updates)), "changed-outlines")
+    recounted = D.snapshot_district_counts(observations(spark, data_dir).select("batch_id", "lon", "lat"),
+                                           build_district_index(moved))
+    changes = materialize(D.count_changes(held.join(moved.select("name"), "name", "left_semi"), recounted), "count-changes")
+    D.apply_count_changes(held, changes).write.parquet(corrected or work_folder(spark, "corrected_district_counts"))
+    return changes
+
+
+# --- Forecast ---------------------------------------------------------------------
+
+def district_availability_forecast(spark: SparkSession, data_dir: str, model: str | None = None,
+                                   test_days: int = 7) -> DataFrame:
+    """Forecast taxis per district from local weekday and hour, next to the actual counts.
+
+    The model learns from all polls but those of the last ``test_days`` days, is saved to
+    ``model`` for later forecasts, and is tried on the polls held back.
+    """
+    polls = materialize(S.distinct_snapshots(observation_rows(spark, data_dir)), "polls")
+    counts = materialize(snapshot_time_district_counts(spark, data_dir), "poll-counts")
+    newest = polls.agg(F.unix_micros(F.max("created_at"))).first()[0] or 0
+    held_back = F.col("created_at") > F.timestamp_micros(F.lit(newest - test_days * 86_400_000_000))
+    out = model or work_folder(spark, "availability_model")
+    D.fit_availability(read_table(spark, data_dir, DISTRICTS).select("name"), polls.where(~held_back),
+                       counts.where(~held_back)).write.parquet(out)
+    forecast = D.forecast_availability(polls.where(held_back), spark.read.parquet(out))
+    return (forecast.join(counts.where(held_back), ["batch_id", "created_at", "name"], "left")
+            .select("batch_id", "created_at", "name", F.coalesce("count", F.lit(0)).alias("actual"), "predicted"))
+
+
 # --- Position feed ----------------------------------------------------------------
 
 def paged_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -402,6 +402,41 @@ SELECT coalesce(c.name, l.name) AS name, coalesce(c.created_at, l.first_seen) AS
 FROM current c FULL OUTER JOIN latest l ON c.name = l.name
 """
 
+# The point tests of _EDGES_AND_FLAGS against the refreshed outlines.
+_NEW_FLAGS = (_EDGES_AND_FLAGS[_EDGES_AND_FLAGS.index("flags AS"):].replace("flags", "new_flags")
+              .replace("JOIN edges", "JOIN new_edges").replace("inside AS", "new_inside AS").replace("covered AS", "new_covered AS"))
+
+BOUNDARY_CHANGE_RECOUNT = f"""WITH {_SPATIAL},
+new_rings AS (SELECT name, unnest(flatten(geometry)) AS r FROM ({DISTRICT_REFRESH}) WHERE geometry IS NOT NULL),
+new_edges AS (
+  SELECT *, least(x1, x2) AS xmin, greatest(x1, x2) AS xmax, least(y1, y2) AS ymin, greatest(y1, y2) AS ymax
+  FROM (SELECT name, e[1][1] AS x1, e[1][2] AS y1, e[2][1] AS x2, e[2][2] AS y2
+        FROM (SELECT name, unnest(list_zip(r[1:len(r) - 1], r[2:])) AS e FROM new_rings))),
+{_NEW_FLAGS},
+o AS (SELECT batch_id, name, count(*) AS n FROM inside JOIN pts USING (rk) GROUP BY ALL),
+c AS (SELECT batch_id, name, count(*) AS n FROM new_inside JOIN pts USING (rk) GROUP BY ALL)
+SELECT batch_id, name, coalesce(o.n, 0) AS old_count, coalesce(c.n, 0) AS new_count
+FROM o FULL JOIN c USING (batch_id, name) WHERE coalesce(o.n, 0) <> coalesce(c.n, 0)
+"""
+
+# Equal observations are numbered on each side and pair off by number.
+TOPIC_TABLE_RECONCILE = f"""WITH {_POINTS}, {_MESSAGES},
+topic AS (
+  SELECT batch_id, created_at, CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN [lon, lat] END AS place
+  FROM dm WHERE batch_id IS NOT NULL AND created_at IS NOT NULL),
+held AS (
+  SELECT batch_id, created_at, CASE WHEN lon IS NOT NULL THEN [lon, lat] END AS place
+  FROM pts WHERE created_at >= (SELECT min(created_at) FROM topic)),
+a AS (SELECT *, row_number() OVER (PARTITION BY batch_id, created_at, place) AS n FROM held),
+b AS (SELECT *, row_number() OVER (PARTITION BY batch_id, created_at, place) AS n FROM topic)
+SELECT coalesce(a.batch_id, b.batch_id) AS batch_id, coalesce(a.created_at, b.created_at) AS created_at,
+       count(a.n) AS table_points, count(b.n) AS topic_points,
+       count(*) - count(b.n) AS only_table, count(*) - count(a.n) AS only_topic
+FROM a FULL JOIN b ON a.batch_id = b.batch_id AND a.created_at = b.created_at AND a.n = b.n
+                  AND coalesce(a.place, []) = coalesce(b.place, [])
+GROUP BY 1, 2
+"""
+
 DISTRICT_CENTERS_GEOJSON = f"""WITH {_SHAPES}
 SELECT name, CAST(json_object('type', 'GeometryCollection', 'geometries', json_array(
          json_object('type', 'Point', 'coordinates', [
@@ -473,6 +508,8 @@ BY_QUERY = {
     "map_districts": MAP_DISTRICTS,
     "observation_publish": OBSERVATION_PUBLISH,
     "district_refresh": DISTRICT_REFRESH,
+    "boundary_change_recount": BOUNDARY_CHANGE_RECOUNT,
+    "topic_table_reconcile": TOPIC_TABLE_RECONCILE,
     "district_centers_geojson": DISTRICT_CENTERS_GEOJSON,
     "snapshot_geojson": SNAPSHOT_GEOJSON,
     "poll_gaps": POLL_GAPS,

@@ -48,6 +48,8 @@ QUERIES = {
     "map_districts": batch.map_districts,
     "observation_publish": outputs.observation_publish,
     "district_refresh": batch.district_refresh,
+    "boundary_change_recount": batch.boundary_change_recount,
+    "topic_table_reconcile": batch.topic_table_reconcile,
     "district_centers_geojson": batch.district_centers_geojson,
     "snapshot_geojson": batch.snapshot_geojson,
     "poll_gaps": batch.poll_gaps,

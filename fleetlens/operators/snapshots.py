@@ -147,10 +147,10 @@ def reconcile_observations(table: DataFrame, topic: DataFrame) -> DataFrame:
     coordinate is no position, and all of these are equal. Equal observations pair off
     one to one, so a message sent twice leaves one over on the topic side.
     """
-    position = F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), F.struct("lon", "lat")).alias("position")
-    sides = [side.select("batch_id", "created_at", position, F.lit(a).alias("in_table"), F.lit(b).alias("in_topic"))
+    position = [F.when(F.col(other).isNotNull(), F.col(c)).alias(c) for c, other in (("lon", "lat"), ("lat", "lon"))]
+    sides = [side.select("batch_id", "created_at", *position, F.lit(a).alias("in_table"), F.lit(b).alias("in_topic"))
              for side, a, b in ((table, 1, 0), (topic, 0, 1))]
-    equal = sides[0].union(sides[1]).groupBy("batch_id", "created_at", "position").agg(
+    equal = sides[0].union(sides[1]).groupBy("batch_id", "created_at", "lon", "lat").agg(
         F.sum("in_table").alias("a"), F.sum("in_topic").alias("b"))
     return equal.groupBy("batch_id", "created_at").agg(
         F.sum("a").alias("table_points"), F.sum("b").alias("topic_points"),

@@ -313,9 +313,10 @@ def boundary_change_recount(spark: SparkSession, data_dir: str, counts: str | No
     new version goes to ``corrected``. A run on a corrected table reports and changes nothing.
     """
     held = spark.read.parquet(counts) if counts else snapshot_district_counts(spark, data_dir)
-    current = district_shapes(spark, data_dir)
+    current = materialize(district_shapes(spark, data_dir), "current-outlines")
     updates = F_.district_geojson_parse(read_table(spark, data_dir, DISTRICT_RESPONSES))
-    moved = materialize(D.changed_outlines(current, D.refresh_districts(current, updates)), "changed-outlines")
+    refreshed = materialize(D.refresh_districts(current, updates), "refreshed-outlines")
+    moved = materialize(D.changed_outlines(current, refreshed), "changed-outlines")
     recounted = D.snapshot_district_counts(observations(spark, data_dir).select("batch_id", "lon", "lat"),
                                            build_district_index(moved))
     changes = materialize(D.count_changes(held.join(moved.select("name"), "name", "left_semi"), recounted), "count-changes")

@@ -66,7 +66,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Data
             .select("row_number", F.concat(F.array_join(F.slice("labels", F.lit(1), F.col("depth")), "."), F.lit(_HOST_END), "path",
                                            F.lit("\x00"), F.lpad(F.hex(F.xxhash64("row_number")), 16, "0")).alias("key")))
     keys = materialize(keys, "url-keys")
-    sample = sorted(r.key for r in keys.orderBy(F.xxhash64("key")).limit(SAMPLED_KEYS).collect())
+    share = min(1.0, SAMPLED_KEYS / max(1, keys.count()))  # the sample stays this small at any size
+    sample = sorted(r.key for r in keys.select("key").sample(share, seed=1).collect())
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     splits = [sample[len(sample) * k // ranges] for k in range(1, ranges)] if sample else []
 

@@ -314,7 +314,8 @@ def boundary_change_recount(spark: SparkSession, data_dir: str, counts: str | No
     """
     held = spark.read.parquet(counts) if counts else snapshot_district_counts(spark, data_dir)
     current = materialize(district_shapes(spark, data_dir), "current-outlines")
-    updates = F_.district_geojson_parse(read_table(spark, data_dir, DISTRICT_RESPONSES))
+    # Written once, so that each outline is parsed once and not again for every comparison.
+    updates = materialize(F_.district_geojson_parse(read_table(spark, data_dir, DISTRICT_RESPONSES)), "feed-outlines")
     refreshed = materialize(D.refresh_districts(current, updates), "refreshed-outlines")
     moved = materialize(D.changed_outlines(current, refreshed), "changed-outlines")
     recounted = D.snapshot_district_counts(observations(spark, data_dir).select("batch_id", "lon", "lat"),

@@ -243,9 +243,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY partition_id,
 WHERE r = 1
 """
 
-LIVE_TAXI_STREAM = f"""WITH {_MESSAGES}, {_VALID}
-SELECT partition_id, msg_offset, batch_id AS b_id, created_at, lon, lat FROM valid
-WHERE batch_id = (SELECT batch_id FROM valid ORDER BY created_at DESC, batch_id DESC LIMIT 1)
+LIVE_TAXI_STREAM = f"""WITH {_MESSAGES}, {_VALID},
+held AS (SELECT *, (max({{'t': created_at, 'b': batch_id}}) OVER (ORDER BY partition_id, msg_offset)).b AS current FROM valid),
+last AS (SELECT current AS newest FROM held ORDER BY partition_id DESC, msg_offset DESC LIMIT 1),
+cut AS (SELECT partition_id AS cp, msg_offset AS co FROM held WHERE current <> (SELECT newest FROM last)
+        ORDER BY partition_id DESC, msg_offset DESC LIMIT 1)
+SELECT partition_id, msg_offset, batch_id AS b_id, created_at, lon, lat
+FROM held LEFT JOIN cut ON true
+WHERE batch_id = (SELECT newest FROM last) AND (cp IS NULL OR partition_id > cp OR (partition_id = cp AND msg_offset > co))
 """
 
 LIVE_SNAPSHOT_ARRIVAL = f"""WITH {_MESSAGES},

@@ -15,7 +15,9 @@ form classes. The join never compares all pairs:
 
 Large groups of near copies share the same prefix shingles. There every member first
 meets only one leader; after that, only members outside the leader's class meet the
-rest. Pairs inside a class cannot change the classes and are never formed.
+rest. Pairs inside a class cannot change the classes and are never formed. Two near
+copies share dozens of prefix shingles: they are paired at one of them, and skipped
+where one of the last few before it, which both hold, has brought them together already.
 
 Null and word-free texts have empty sets and link with nothing. A document with fewer
 words than the n-gram has its whole word sequence as its only shingle.
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import textbytes as tb
@@ -42,6 +44,8 @@ COUNT_SLOTS = 1 << 21
 MAX_BROADCAST_IDS = 1_000_000
 # Cells of the bitmaps that candidates are compared on within the join, and before their whole sets travel.
 CELLS, FINE_CELLS = 1024, 4096
+# Preceding shared shingles that a row carries to tell whether a pair has met before.
+EARLIER = 4
 SIGNATURE = [f"s{k}" for k in range(CELLS // 64)]
 _U = np.uint64
 
@@ -248,11 +252,13 @@ def similar_classes(docs: DataFrame, *, n: int = NGRAM, percent: int = SIMILAR_P
     placed = (members.where("n > 2").join(classes, F.col("id") == F.col("node"), "left")
               .select("shingle", "id", "size", "place", F.col("leader.id").alias("leader"), F.coalesce("component", "id").alias("component")))
     heads = classes.select(F.col("node").alias("leader"), F.col("component").alias("head"))
-    placed = materialize(placed.join(heads, "leader", "left").withColumn("head", F.coalesce("head", "leader"))
-                         .join(signed.drop("size"), "id"), "join-placed")
+    placed = placed.join(heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")).join(signed.drop("size"), "id")
+    placed = materialize(placed.withColumn("earlier", F.collect_list("shingle").over(
+        Window.partitionBy("id").orderBy("place").rowsBetween(-EARLIER, -1))), "join-placed")
     outside = placed.where("component <> head and id <> leader").alias("a")
     rest = (outside.join(placed.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
-                         & (F.col("b.id") != F.col("a.leader")) & _may_match(percent, positions=True) & _may_match(percent, positions=False))
+                         & (F.col("b.id") != F.col("a.leader")) & _may_match(percent, positions=True) & _may_match(percent, positions=False)
+                         & ~F.arrays_overlap("a.earlier", "b.earlier"))
             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
     more_links = _verified(materialize(rest, "join-rest-pairs"), docs, n, percent)
     # Further links join whole classes, so only the classes' names are linked.

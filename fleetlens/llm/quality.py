@@ -1,17 +1,18 @@
 """Quality rules: plain text rules and a language model's perplexity bands.
 
-The language model counts four-grams of folded characters over every document of
-running text, that is, one made of few capitals, digits and marks; learning the noise
-would make noise look likely. Every document is scored.
-Bytes fold to 64 symbols (letters, and classes of capitals, digits, punctuation and
-multi-byte parts), so there are at most 64^4 = 16.8 million different four-grams
-however large the corpus is. Spark adds up the counts of all tasks; modified
-Kneser-Ney smoothing turns them into a sorted array of keys with log
-probabilities plus back-off arrays, whose bounded size allows sending it to tasks.
-
-A document's perplexity is compared with a band of its own language: far above,
-the text is noise or symbols; far below, it repeats itself. The band is a robust one
-(median and quartiles over all documents of the language).
+The language model counts, for every word and every pair of neighbouring words, the
+documents that hold it. All documents are counted and all are scored. A document is
+scored by what the *other* documents hold, so noise cannot vouch for itself.
+
+Texts stay where they are read. Each task packs the distinct n-grams of a block of
+documents by hash range; one group per range counts them over the whole corpus and
+returns what each document gains there; one group per block adds that up. The number
+of ranges grows with the corpus, and no part of the model is broadcast.
+
+A document's perplexity is compared with the ranges that are dense in its language.
+Each sizeable kind of text has a range of its own, and so does not widen the others'.
+Text less probable than the range below it, and in no other, is noise. Low
+perplexity alone rejects nothing: such a text resembles others, as a copy does.
 
 A null text has no words and fails the word-count rule. A null language is a
 language of its own. Repeated rows are scored each; an empty table gives no rows.
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,139 +34,49 @@ from fleetlens.session import broadcast_if_small, materialize
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
-# Width of the perplexity bands, in quartile distances from the median.
-BAND_BELOW, BAND_ABOVE = 6.0, 6.0
-# Least half-width of a band in nats per character, and the extra width of a text of one character;
-# the latter shrinks with the square root of the length, as the noise of a mean does.
-LEAST_WIDTH, SHORT_TEXT_WIDTH = 0.15, 3.0
 
-# Texts teach the model if at most this share of their bytes are capitals, digits or marks.
-RUNNING_TEXT_MARKS = 0.08
+# A stretch of DENSE_BINS histogram bins (in nats per n-gram) is dense if it holds this share of a language's documents.
+BIN_WIDTH, DENSE_BINS, DENSE_SHARE = 0.05, 5, 0.04
+# Extra width of a range, and that of a text of one n-gram; the latter shrinks with
+# the square root of their number, as the noise of a mean does.
+LEAST_WIDTH, SHORT_TEXT_WIDTH = 0.1, 2.0
 
 MAX_BROADCAST_IDS = 1_000_000
 
-SYMBOLS = 64
+# Bytes of text whose n-grams are packed together, and bytes of text for each hash range.
+BLOCK_TEXT, RANGE_TEXT = 32 << 20, 8 << 20
+# An n-gram's entry is its hash's upper bits and, below them, the document's number in its block.
+DOC_BITS = 20
+# What an n-gram counts in addition to the other documents that hold it.
+UNSEEN = 1.0
+# Sums of logarithms travel as whole numbers of this part of a nat.
+GAIN_STEPS = 64
+
 _SYMBOL_MARKS = tb.byte_set(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 
 
-def _symbol_table() -> np.ndarray:
-    """Fold bytes: a-z 0-25, capitals 26, digits 27, white space and controls 28,
-    other ASCII marks 29-43, UTF-8 continuation bytes 44-59, lead bytes 60-63."""
-    table = np.full(256, 28, dtype=np.uint32)
-    marks = 0
-    for b in range(0x21, 0x7F):
-        c = chr(b)
-        if c.islower():
-            table[b] = b - ord("a")
-        elif c.isupper():
-            table[b] = 26
-        elif c.isdigit():
-            table[b] = 27
-        else:
-            table[b] = 29 + marks % 15
-            marks += 1
-    table[0x80:0xC0] = 44 + np.arange(64) % 16
-    table[0xC0:] = 60 + np.arange(64) % 4
-    return table
-
-
-_FOLD = _symbol_table()
-_MARKS = ((_FOLD >= 26) & (_FOLD <= 43) & (_FOLD != 28))
-
-
-def four_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all four-grams within rows, and each row's range among them."""
-    s = _FOLD[data]
-    if len(s) < 4:
-        return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-    keys = (s[:-3] << 18) | (s[1:-2] << 12) | (s[2:-1] << 6) | s[3:]
-    inside = np.ones(len(keys), dtype=bool)
-    edges = bounds[1:-1]
-    for back in (1, 2, 3):
-        at = edges - back
-        inside[at[(at >= 0) & (at < len(keys))]] = False
-    sizes = np.maximum(np.diff(bounds) - 3, 0)
-    return keys[inside], np.concatenate([[0], np.cumsum(sizes)])
-
-
-def count_four_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Count of every character four-gram over all running text, as ``(gram, n)``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-        for batch in batches:
-            for _, _, data, bounds in tb.text_blocks(batch.column(0)):
-                grams, at = four_grams(data, bounds)
-                running = tb.row_sums(_MARKS[data], bounds) <= RUNNING_TEXT_MARKS * np.diff(bounds)
-                grams, n = np.unique(grams[np.repeat(running, np.diff(at))], return_counts=True)
-                seen, which = np.unique(np.concatenate([seen, grams]), return_inverse=True)
-                total = np.bincount(which, weights=np.concatenate([total, n]), minlength=len(seen)).astype(np.int64)
-        for first in range(0, len(seen), 100_000):
-            part = slice(first, first + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(seen[part], pa.int64()), pa.array(total[part], pa.int64())], names=["gram", "n"])
-
-    return docs.select(F.col(text_col).cast("string")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int(np.count_nonzero(counts == k))) for k in (1, 2, 3, 4))
-    y = n1 / (n1 + 2 * n2)
-    found = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
-    return np.array([0.0, *(min(max(d, 0.1), k + 0.9) for k, d in enumerate(found))])
-
-
-def _smooth(counts: np.ndarray, discounts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Interpolated probabilities along the last axis, and each context's back-off weight."""
-    cut = discounts[np.minimum(counts, 3).astype(np.int8)]
-    total = counts.sum(axis=-1, keepdims=True)
-    back = np.where(total > 0, cut.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return (counts - cut) / np.maximum(total, 1) + back * lower, back
-
-
-class CharacterModel:
-    """Modified Kneser-Ney model of folded characters.
-
-    ``grams`` (sorted keys) and ``logs`` hold the seen four-grams; others back off
-    through ``backoff`` (by the three characters before) to ``lower``."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray) -> None:
-        order = np.argsort(grams)
-        self.grams, counts = grams[order].astype(np.uint32), counts[order]
-        s = SYMBOLS
-        continuations = np.bincount(self.grams & (s ** 3 - 1), minlength=s ** 3).reshape(s, s, s)
-        pairs = (continuations > 0).sum(axis=0)
-        singles = (pairs > 0).sum(axis=0)
-        p1, _ = _smooth(singles, _discounts(singles), np.full(s, 1 / s))
-        p2, _ = _smooth(pairs, _discounts(pairs), p1)
-        p3, _ = _smooth(continuations, _discounts(continuations), p2)
-        discounts = _discounts(counts)[np.minimum(counts, 3)]
-        context = self.grams >> 6
-        total = np.bincount(context, weights=counts, minlength=s ** 3)
-        back = np.where(total > 0, np.bincount(context, weights=discounts, minlength=s ** 3) / np.maximum(total, 1), 1.0)
-        self.lower = np.log(p3).astype(np.float32).ravel()
-        self.backoff = np.log(back).astype(np.float32)
-        own = (counts - discounts) / total[context] + back[context] * p3.ravel()[self.grams & (s ** 3 - 1)]
-        self.logs = np.log(own).astype(np.float32)
-        self._table: np.ndarray | None = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_table": None}
-
-    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """Natural-log probability of the last character of each four-gram."""
-        if self._table is None:
-            s = SYMBOLS
-            table = (self.backoff.reshape(s, s * s, 1) + self.lower.reshape(1, s * s, s)).reshape(-1)
-            table[self.grams] = self.logs
-            self._table = table
-        return self._table[keys]
-
-
-def fit_character_model(docs: DataFrame, text_col: str = "text") -> CharacterModel:
-    """Count all documents with Spark and smooth the (at most 64^4) counts."""
-    counted = count_four_grams(docs, text_col).toArrow()
-    return CharacterModel(counted.column("gram").to_numpy(), counted.column("n").to_numpy())
+def _pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers byte plane by byte plane."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), np.uint8).reshape(8, n)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+def _distinct(entries: np.ndarray) -> np.ndarray:
+    entries = np.sort(entries)
+    return entries[np.concatenate([[True], entries[1:] != entries[:-1]])] if len(entries) else entries
+
+
+def gram_entries(words: tb.Words, first_doc: int) -> np.ndarray:
+    """Sorted distinct entries of the words and word pairs of each row."""
+    pairs, at = tb.window_hashes(words, 2)
+    docs = (words.rows + first_doc).astype(np.uint64)
+    hashes, docs = np.concatenate([tb.mix(words.hashes), pairs]), np.concatenate([docs, docs[at]])
+    return _distinct((hashes >> np.uint64(DOC_BITS) << np.uint64(DOC_BITS)) | docs)
 
 
 def repeated_words(words: tb.Words, size: int = REPEAT_WINDOW) -> np.ndarray:
@@ -206,43 +118,158 @@ def text_rules(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
 RULE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def score_texts(docs: DataFrame, model: CharacterModel, keep: list[str], text_col: str = "text") -> DataFrame:
-    """The ``keep`` columns with rule counts, ``n_grams`` and ``surprise`` (mean negative
-    log probability of a character in nats, the logarithm of the perplexity)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.select(*keep)
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema]
-                       + [f"{c} long" for c in RULE_COLUMNS] + ["n_grams long", "surprise double"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+PACKED = "part int, block long, n_grams long, n_entries long, grams binary, holders binary, docs binary, rows binary"
+GAINS = "block long, n_docs long, n_new long, docs binary, gains binary, rows binary"
+
+
+def pack_grams(docs: DataFrame, parts: int, keep: list[str], text_col: str) -> DataFrame:
+    """The n-grams of each block of documents, a row for each of ``parts`` hash ranges,
+    and a row with the documents' ``keep`` columns and rule counts."""
+
+    def block_rows(block: int, entries: list[np.ndarray], described: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(described)
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as out:
+            out.write_table(table)
+        yield _packed_row(block % parts, block, rows=sink.getvalue().to_pybytes())
+        found = np.sort(np.concatenate(entries))
+        entries.clear()
+        cuts = np.array([-(-(k << 64) // parts) for k in range(1, parts)], dtype=np.uint64)
+        cuts = np.concatenate([[0], np.searchsorted(found, cuts >> np.uint64(DOC_BITS) << np.uint64(DOC_BITS)), [len(found)]])
+        for part in np.flatnonzero(np.diff(cuts)):
+            own = found[cuts[part]:cuts[part + 1]]
+            grams = own >> np.uint64(DOC_BITS)
+            starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+            numbers = own & np.uint64((1 << DOC_BITS) - 1)
+            steps = np.diff(numbers, prepend=np.uint64(0))
+            steps[starts] = numbers[starts]
+            yield _packed_row(part, block, len(starts), len(own), _pack(np.diff(grams[starts], prepend=np.uint64(0))),
+                              _pack(np.diff(starts, append=len(own))), _pack(steps))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, n = TaskContext.get().partitionId() << 32, 0, 0
+        entries: list[np.ndarray] = []
+        described: list[pa.RecordBatch] = []
         for batch in batches:
             for first, end, data, bounds in tb.text_blocks(batch.column(len(keep))):
+                if n and (size + len(data) > BLOCK_TEXT or n + end - first > 1 << DOC_BITS):
+                    yield from block_rows(block, entries, described)
+                    block, size, n, entries, described = block + 1, 0, 0, [], []
+                found = gram_entries(tb.words_of(data, bounds), n)
+                held = np.bincount((found & np.uint64((1 << DOC_BITS) - 1)).astype(np.int64) - n, minlength=end - first)
                 rules = text_rules(data, bounds)
-                keys, at = four_grams(data, bounds)
-                sums = np.concatenate([[0.0], np.cumsum(shared.value.log_probabilities(keys), dtype=np.float64)])
-                n = np.diff(at)
-                surprise = -(sums[at[1:]] - sums[at[:-1]]) / np.maximum(n, 1)
-                yield pa.RecordBatch.from_arrays(
+                described.append(pa.RecordBatch.from_arrays(
                     [batch.column(k).slice(first, end - first) for k in range(len(keep))]
-                    + [pa.array(rules[c], pa.int64()) for c in RULE_COLUMNS] + [pa.array(n, pa.int64()), pa.array(surprise, pa.float64())],
-                    names=[*keep, *RULE_COLUMNS, "n_grams", "surprise"])
-
-    return docs.select(*keep, F.col(text_col).cast("string").alias("__text")).mapInArrow(score, schema)
+                    + [pa.array(rules[c], pa.int64()) for c in RULE_COLUMNS] + [pa.array(held, pa.int64())], names=[*keep, *RULE_COLUMNS, "n_grams"]))
+                entries.append(found)
+                size, n = size + len(data), n + end - first
+        if n:
+            yield from block_rows(block, entries, described)
+
+    packed = docs.select(*keep, F.col(text_col).cast("string").alias("__text")).mapInArrow(pack, PACKED)
+    return packed.repartition(parts, "part")
+
+
+def _packed_row(part: int, block: int, n_grams: int = 0, n_entries: int = 0, grams: bytes | None = None,
+                holders: bytes | None = None, docs: bytes | None = None, rows: bytes | None = None) -> pa.RecordBatch:
+    values = (int(part), block, n_grams, n_entries, grams, holders, docs, rows)
+    types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 4)
+    names = ("part", "block", "n_grams", "n_entries", "grams", "holders", "docs", "rows")
+    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=names)
+
+
+def count_range(packed: pa.Table) -> pa.Table:
+    """Count the n-grams of one hash range over all blocks, and add up for each document
+    the logarithms of how much likelier than unseen ones its n-grams are."""
+    out: dict[str, list] = {c: [] for c in ("block", "n_docs", "n_new", "docs", "gains", "rows")}
+    rows = packed.to_pylist()
+    filled = [r for r in rows if r["n_grams"]]
+    grams = [np.cumsum(_unpack(r["grams"], r["n_grams"]), dtype=np.uint64) for r in filled]
+    holders = [_unpack(r["holders"], r["n_grams"]).astype(np.int64) for r in filled]
+    seen, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_inverse=True)
+    total = np.bincount(which, weights=np.concatenate([np.zeros(0), *holders]), minlength=len(seen))
+    at, n_new = 0, len(seen)
+    for r, n in zip(filled, holders):
+        gain = np.log((total[which[at:at + len(n)]] - 1 + UNSEEN) / UNSEEN)
+        at += len(n)
+        steps = _unpack(r["docs"], r["n_entries"]).astype(np.int64)
+        ends = np.cumsum(n)
+        before = np.concatenate([[0], np.cumsum(steps)])[ends - n]
+        sums = np.bincount(np.cumsum(steps) - np.repeat(before, n), weights=np.repeat(gain, n))
+        docs = np.flatnonzero(sums)
+        gains = np.round(sums[docs] * GAIN_STEPS).astype(np.uint64)
+        for c, v in zip(out, (r["block"], len(docs), n_new, _pack(np.diff(docs, prepend=0)), _pack(gains), None)):
+            out[c].append(v)
+        n_new = 0
+    for r in rows:
+        if r["rows"] is not None:
+            for c, v in zip(out, (r["block"], 0, 0, None, None, r["rows"])):
+                out[c].append(v)
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table({c: pa.array(v, t) for (c, v), t in zip(out.items(), types)})
+
+
+def add_gains(parts: pa.Table) -> pa.Table:
+    """The documents of one block with ``gain``, the sum over all hash ranges; ``n_new``
+    holds, on the block's first document, n-grams counted nowhere else."""
+    rows = parts.to_pylist()
+    with pa.ipc.open_stream(next(r["rows"] for r in rows if r["rows"] is not None)) as stream:
+        table = stream.read_all()
+    gain, n_new = np.zeros(len(table), np.int64), np.zeros(len(table), np.int64)
+    for r in rows:
+        if r["n_docs"]:
+            gain[np.cumsum(_unpack(r["docs"], r["n_docs"])).astype(np.int64)] += _unpack(r["gains"], r["n_docs"]).astype(np.int64)
+        n_new[0] += r["n_new"]
+    return table.append_column("n_new", pa.array(n_new)).append_column("gain", pa.array(gain / GAIN_STEPS))
+
+
+def score_texts(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
+    """The ``keep`` columns with rule counts, ``n_grams`` (distinct words and word pairs) and
+    ``surprise`` (their mean negative log probability in nats, the logarithm of the perplexity)."""
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
+    packed = pack_grams(docs, 1 + size // RANGE_TEXT, keep, text_col)
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
+                       + [f"{c} long" for c in (*RULE_COLUMNS, "n_grams", "n_new")] + ["gain double"])
+    scored = materialize(packed.groupBy("part").applyInArrow(count_range, GAINS).groupBy("block").applyInArrow(add_gains, schema), "quality-scores")
+    entries, grams = scored.agg(F.sum("n_grams"), F.sum("n_new")).first()
+    unseen = float(np.log(((entries or 0) + UNSEEN * (grams or 0) or 1) / UNSEEN))
+    return scored.withColumn("surprise", F.lit(unseen) - F.col("gain") / F.greatest("n_grams", F.lit(1))).drop("n_new", "gain")
+
+
+def dense_ranges(counts: np.ndarray) -> list[tuple[int, int]]:
+    """First and last bin of each stretch of bins that lie in a dense window."""
+    sums = np.concatenate([[0], np.cumsum(np.pad(counts, DENSE_BINS - 1))])
+    windows = np.flatnonzero(sums[DENSE_BINS:] - sums[:-DENSE_BINS] >= DENSE_SHARE * sums[-1])
+    inside = np.pad(tb.covered(windows, DENSE_BINS, len(sums) - 1)[DENSE_BINS - 1:len(sums) - DENSE_BINS].astype(np.int8), 1)
+    return list(zip(np.flatnonzero(np.diff(inside) == 1).tolist(), (np.flatnonzero(np.diff(inside) == -1) - 1).tolist()))
+
+
+def perplexity_bands(scored: DataFrame, lang_col: str) -> DataFrame:
+    """``(band_lang, ranges)``: where the documents of each language are dense."""
+    bins = scored.groupBy(F.col(lang_col).alias("band_lang"), F.floor(F.col("surprise") / BIN_WIDTH).alias("bin")).count()
+
+    def ranges(table: pa.Table) -> pa.Table:
+        at = table.column("bin").to_numpy()
+        found = dense_ranges(np.bincount(at - at.min(), weights=table.column("count").to_numpy()))
+        lows = [float(at.min() + a) * BIN_WIDTH for a, _ in found]
+        lows[:1] = [-np.inf] * len(lows[:1])
+        highs = [float(at.min() + b + 1) * BIN_WIDTH for _, b in found]
+        return pa.table({"band_lang": table.column("band_lang")[:1], "lows": pa.array([lows], pa.list_(pa.float64())),
+                         "highs": pa.array([highs], pa.list_(pa.float64()))})
+
+    kind = scored.schema[lang_col].dataType.simpleString()
+    return bins.groupBy("band_lang").applyInArrow(ranges, f"band_lang {kind}, lows array<double>, highs array<double>")
 
 
 def judge_quality(docs: DataFrame, *, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """One row per document: rule counts, ``base_failed``, ``perplexity`` and ``kept``."""
-    scored = materialize(score_texts(docs, fit_character_model(docs, text_col), [id_col, lang_col], text_col), "quality-scores")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    scored = scored.withColumn("base_failed", failed)
-    bands = (scored.where(~F.col("base_failed")).groupBy(F.col(lang_col).alias("band_lang"))
-             .agg(F.percentile_approx("surprise", [0.25, 0.5, 0.75], 10000).alias("quartiles")))
-    middle = F.col("quartiles")[1]
+    scored = score_texts(docs, [id_col, lang_col], text_col).withColumn("base_failed", failed)
+    bands = materialize(perplexity_bands(scored.where(~F.col("base_failed")), lang_col), "quality-bands")
     slack = F.lit(LEAST_WIDTH) + F.lit(SHORT_TEXT_WIDTH) / F.sqrt(F.greatest("n_grams", F.lit(1)))
-    low = middle - BAND_BELOW * (middle - F.col("quartiles")[0]) - slack
-    high = middle + BAND_ABOVE * (F.col("quartiles")[2] - middle) + slack
-    return (scored.join(bands, F.col(lang_col).eqNullSafe(F.col("band_lang")), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("surprise").between(low, high), F.lit(True)))
+    usual = F.exists(F.arrays_zip("lows", "highs"), lambda r: F.col("surprise").between(r["lows"] - slack, r["highs"] + slack))
+    return (scored.join(broadcast_if_small(bands, MAX_BROADCAST_IDS), F.col(lang_col).eqNullSafe(F.col("band_lang")), "left")
+            .withColumn("kept", ~F.col("base_failed") & ((F.coalesce(F.size("lows"), F.lit(0)) <= 0) | usual))
             .select(id_col, *RULE_COLUMNS, "base_failed", "kept", F.exp("surprise").alias("perplexity"), lang_col))
 
 

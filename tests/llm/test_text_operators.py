@@ -61,6 +61,16 @@ def test_perplexity_rejects_noise_and_keeps_prose(documents):
     assert kept == set(range(60))
 
 
+@pytest.mark.parametrize("tables", [20, 190])
+def test_a_large_kind_of_text_has_its_own_band(documents, tables):
+    # Made-up rows of numbers beside 380 texts: a share of 5% or 33%.
+    numbers = lambda k: " ".join(f"{a};{b}" for a, b in np.random.default_rng(k).integers(0, 30, (150, 2)))
+    noise = [(k, " ".join(w + "%$&#"[j % 4] * (2 + j % 50) for j, w in enumerate(prose(k, 200).split()))) for k in range(2000, 2004)]
+    good = [(k, prose(k, 150)) for k in range(380)] + [(k, numbers(k)) for k in range(1000, 1000 + tables)]
+    kept = {r.doc_id for r in quality.keep_good(documents(good + noise)).collect()}
+    assert kept == {k for k, _ in good}
+
+
 def test_decontamination(spark, documents):
     item = "Alpha beta, gamma delta epsilon zeta eta theta iota kappa lambda mu."
     items = spark.createDataFrame([(1, item), (2, "short item"), (3, None), (4, "...")], "item_id long, text string")

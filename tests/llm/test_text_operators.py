@@ -61,6 +61,13 @@ def test_perplexity_rejects_noise_and_keeps_prose(documents):
     assert kept == set(range(60))
 
 
+def test_every_text_teaches_the_model(documents):
+    shared = [(k, prose(k, 150)) for k in range(40)]
+    capitals = [(k, prose(k, 150).upper()) for k in range(100, 120)]
+    found = {r.doc_id: r.perplexity for r in quality.judge_quality(documents(shared + capitals)).collect()}
+    assert max(found[k] for k, _ in capitals) < 3 * max(found[k] for k, _ in shared)
+
+
 @pytest.mark.parametrize("tables", [20, 190])
 def test_a_large_kind_of_text_has_its_own_band(documents, tables):
     # Made-up rows of numbers beside 380 texts: a share of 5% or 33%.

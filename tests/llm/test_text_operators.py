@@ -68,6 +68,18 @@ def test_every_text_teaches_the_model(documents):
     assert max(found[k] for k, _ in capitals) < 3 * max(found[k] for k, _ in shared)
 
 
+def test_word_order_and_scripts_count(documents):
+    # Made-up phrases: the same words in another order, and letters 16 code points further on.
+    phrases = [prose(k, 6) for k in range(20)]
+    rows = [(k, " ".join(np.random.default_rng(k).permutation(phrases))) for k in range(60)]
+    rows.append((100, " ".join(np.random.default_rng(100).permutation(" ".join(phrases).split()))))
+    greek = str.maketrans("abcdefghijklmnop", "".join(chr(0x391 + k) for k in range(16)))
+    rows += [(k, prose(k, 150).translate(greek), "el") for k in range(200, 260)]
+    rows.append((300, "".join(chr(ord(c) + 16) if ord(c) > 127 else c for c in prose(300, 150).translate(greek)), "el"))
+    kept = {r.doc_id for r in quality.keep_good(documents(rows)).collect()}
+    assert kept == {r[0] for r in rows} - {100, 300}
+
+
 @pytest.mark.parametrize("tables", [20, 190])
 def test_a_large_kind_of_text_has_its_own_band(documents, tables):
     # Made-up rows of numbers beside 380 texts: a share of 5% or 33%.

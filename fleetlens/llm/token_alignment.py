@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +36,13 @@ RANKS, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_END = re.compile(r"(?<=\S) ")
 SPACE = "▁"
-BLOCK_CHARS = 12 << 20
+BLOCK_CHARS = 6 << 20
+# Chunks that are encoded at once.
+CHUNKS_A_STEP = 20_000
 B_IDS = 1 << 32
 
-BLOCK = ("block string, doc_ids array<long>, doc_ends array<long>, chunks binary, digests array<string>, "
-         "chunk_counts binary, link_ends binary, links binary, pairs array<long>, counts array<long>")
+BLOCK = ("block string, doc_ids array<long>, doc_ends array<long>, chunks binary, digests array<binary>, "
+         "chunk_counts binary, links binary, pairs array<long>, counts array<long>")
 
 
 class Encoders:
@@ -125,6 +128,27 @@ def describe_chunks(encoders: Encoders, chunks: list[str]) -> tuple[np.ndarray,
     return counts, texts, pairs, link_ends
 
 
+def _describe_all(encoders: Encoders, chunks: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+    """``describe_chunks`` in steps, so that only results are held for all chunks."""
+    counts, texts, pairs, sizes = [np.zeros((0, 4), np.int64)], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for first in range(0, len(chunks), CHUNKS_A_STEP):
+        own = describe_chunks(encoders, chunks[first:first + CHUNKS_A_STEP])
+        counts.append(own[0])
+        texts += own[1]
+        pairs.append(own[2])
+        sizes.append(np.diff(own[3]))
+    return np.concatenate(counts), texts, np.concatenate(pairs), _bounds(np.concatenate(sizes))
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed 4-byte numbers, all first bytes before all second ones and so on."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def _unpack(raw: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
 def _describe_block(encoders: Encoders, ids: list, texts: list) -> dict:
     """One row of ``BLOCK`` for the given documents."""
     known: dict[str, int] = {}
@@ -132,22 +156,22 @@ def _describe_block(encoders: Encoders, ids: list, texts: list) -> dict:
     for text in texts:
         chunks = [] if not text else CHUNK_END.split(text)
         parts.append(np.fromiter((known.setdefault(c, len(known)) for c in chunks), np.uint32, len(chunks)))
-    counts, groups, pairs, link_ends = describe_chunks(encoders, list(known)) if known else (np.zeros((0, 4), np.int64), [], np.zeros(0, np.int64), np.zeros(1, np.int64))
+    counts, groups, pairs, link_ends = _describe_all(encoders, list(known))
     spoilt = counts[:, 0] < 0
     if spoilt.any():
         parts = [p[:0] if spoilt[p].any() else p for p in parts]
-    digests = [hashlib.sha256(";".join(map(groups.__getitem__, p.tolist())).encode()).hexdigest() if len(p) else "" for p in parts]
+    digests = [hashlib.sha256(";".join(map(groups.__getitem__, p.tolist())).encode()).digest() if len(p) else b"" for p in parts]
     used = np.concatenate(parts)
     distinct, links = np.unique(pairs, return_inverse=True)
     times = np.repeat(np.bincount(used, minlength=len(counts)), np.diff(link_ends))
     totals = np.bincount(links, weights=times, minlength=len(distinct)).astype(np.int64)
-    return {"block": uuid.uuid4().hex, "doc_ids": ids, "doc_ends": np.cumsum([len(p) for p in parts]), "chunks": used.tobytes(), "digests": digests,
-            "chunk_counts": counts.astype(np.int32).tobytes(), "link_ends": link_ends.tobytes(), "links": links.astype(np.uint32).tobytes(),
+    return {"block": uuid.uuid4().hex, "doc_ids": ids, "doc_ends": np.cumsum([len(p) for p in parts]), "chunks": _pack(used), "digests": digests,
+            "chunk_counts": _pack(np.maximum(counts, 0).ravel()), "links": _pack(links),
             "pairs": distinct, "counts": totals}
 
 
 _BLOCK_TYPES = pa.schema([("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("doc_ends", pa.list_(pa.int64())), ("chunks", pa.binary()),
-                          ("digests", pa.list_(pa.string())), ("chunk_counts", pa.binary()), ("link_ends", pa.binary()), ("links", pa.binary()),
+                          ("digests", pa.list_(pa.binary())), ("chunk_counts", pa.binary()), ("links", pa.binary()),
                           ("pairs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
 
 
@@ -192,21 +216,20 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(batch.num_rows):
             row = {name: batch.column(name)[k] for name in batch.schema.names}
-            raw = {name: np.frombuffer(row[name].as_py(), t) for name, t in
-                   (("chunks", np.uint32), ("chunk_counts", np.int32), ("link_ends", np.int64), ("links", np.uint32))}
+            chunks, counts, links = (_unpack(row[name].as_py()) for name in ("chunks", "chunk_counts", "links"))
+            counts = counts.reshape(-1, 4)
             pairs, order = row["pairs"].values.to_numpy(), row["known"].values
             known, totals, best = (order.field(name).to_numpy(zero_copy_only=False) for name in ("pair", "total", "best"))
             at = np.argsort(known)[np.searchsorted(np.sort(known), pairs)] if len(pairs) else np.zeros(0, np.int64)
             per_link = np.stack([best[at].astype(np.int64), totals[at].astype(np.int64)]) if len(pairs) else np.zeros((2, 0), np.int64)
-            sums = np.zeros((2, len(raw["links"]) + 1), np.int64)
-            np.cumsum(per_link[:, raw["links"]], axis=1, out=sums[:, 1:])
-            ends = raw["link_ends"]
-            chunk = np.vstack([raw["chunk_counts"].reshape(-1, 4).T, sums[:, ends[1:]] - sums[:, ends[:-1]]])
-            running = np.zeros((6, len(raw["chunks"]) + 1), np.int64)
-            np.cumsum(chunk[:, raw["chunks"]], axis=1, out=running[:, 1:])
+            sums, ends = np.zeros((2, len(links) + 1), np.int64), _bounds(counts[:, 3])
+            np.cumsum(per_link[:, links], axis=1, out=sums[:, 1:])
+            per_chunk = np.vstack([counts.T, sums[:, ends[1:]] - sums[:, ends[:-1]]])
+            running = np.zeros((6, len(chunks) + 1), np.int64)
+            np.cumsum(per_chunk[:, chunks], axis=1, out=running[:, 1:])
             doc_ends = row["doc_ends"].values.to_numpy()
             columns = running[:, doc_ends] - running[:, np.concatenate([[0], doc_ends[:-1]])]
-            yield pa.RecordBatch.from_arrays([row["doc_ids"].values, *map(pa.array, columns), row["digests"].values],
+            yield pa.RecordBatch.from_arrays([row["doc_ids"].values, *map(pa.array, columns), pa.array([d.hex() for d in row["digests"].as_py()])],
                                              names=[c.split()[0] for c in SUMMARY.split(", ")])
 
 

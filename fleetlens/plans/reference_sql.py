@@ -174,7 +174,7 @@ SELECT name, dow, hour, snapshots, n / snapshots AS avg_taxis FROM taxis JOIN sl
 """
 
 DECODE_MESSAGES = """
-SELECT partition_id, msg_offset, json_extract_string(o, '$.b_id') AS batch_id,
+SELECT partition_id, msg_offset, CASE WHEN json_type(o, '$.b_id') = 'VARCHAR' THEN json_extract_string(o, '$.b_id') END AS batch_id,
        TRY_CAST(json_extract_string(o, '$.created_at') AS TIMESTAMP) AS created_at,
        CASE WHEN json_type(o, '$.lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             THEN CAST(json_extract(o, '$.lon') AS DOUBLE) END AS lon,

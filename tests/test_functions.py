@@ -77,6 +77,16 @@ def test_decode_messages(spark):
     assert (rows[6].lon, rows[6].lat) == (None, None)
 
 
+def test_decode_takes_one_whole_object_and_right_types(spark):
+    # Made-up topic records for the test.
+    values = [b'{"b_id": 5, "lon": 1}', b'{"b_id": {"a": 1}, "lon": 1}', b' \n{"b_id": "x", "lon": 1}\r\n', b'{"b_id": "x"} tail', b'{"b_id": "x"}]',
+              b'{"b_id": "x"},{"b_id": "y"}', b'{"b_id": "x", "created_at": 20240101, "lon": [1], "lat": 2}', b"{'b_id': 'x'}", b"{}", b'"x"']
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition_id int, msg_offset long, value binary")
+    got = [tuple(r)[2:] for r in decode_messages(df).orderBy("msg_offset").collect()]
+    none = (None, None, None, None)
+    assert got == [(None, None, 1.0, None), (None, None, 1.0, None), ("x", None, 1.0, None), none, none, none, ("x", None, None, 2.0), none, none, none]
+
+
 def test_jobs_pin_the_session_clock_to_utc(spark):
     from fleetlens.plans import batch
     from tests.conftest import data_dir

@@ -9,7 +9,7 @@ from fleetlens.functions.geometry import double_text
 from fleetlens.functions.messages import encode_observation
 from fleetlens.functions.timefmt import LOCAL_OFFSET, iso_text, to_local
 from fleetlens.session import work_folder
-from fleetlens.sinks.files import replace_partitions
+from fleetlens.sinks.files import replace_partitions, write_named_files
 from fleetlens.sources import feeds as F_
 from fleetlens.sources.tables import FEED_PAGES, observations, read_table
 
@@ -33,12 +33,9 @@ def archive_date(tz: str = LOCAL_OFFSET) -> F.Column:
 
 
 def write_daily_archive(df: DataFrame, folder: str, tz: str = LOCAL_OFFSET) -> str:
-    """Write archive lines into one folder per local date (``file_date=yy-MM-dd``),
-    each line ending with a newline. Rows of one date are spread over the
-    writing tasks rather than funnelled through one."""
-    (df.select(archive_date(tz).alias("file_date"), archive_line(df).alias("line"))
-     .sortWithinPartitions("file_date").write.mode("append").partitionBy("file_date").text(folder))
-    return folder
+    """Write one headerless ``taxi_availability_yy-MM-dd.csv`` per local date into ``folder``."""
+    name = F.concat(F.lit("taxi_availability_"), archive_date(tz), F.lit(".csv"))
+    return write_named_files(df.select(name.alias("file"), archive_line(df).alias("line")), folder, "file")
 
 
 def publish_messages(df: DataFrame, folder: str, kafka: dict[str, str] | None = None) -> None:
@@ -63,16 +60,10 @@ def observation_publish(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def daily_csv_archive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Archive lines of every stored observation, one folder of files per local date."""
+    """Write every stored observation into the archive file of its local date; returns each row's date and line."""
     rows = observations(spark, data_dir).select("id", "batch_id", "created_at", "lon", "lat")
-    result = rows.select("id", archive_date().alias("file_date"), archive_line(rows).alias("line"))
-    folder = out or work_folder(spark, "daily_csv_archive")
-    result.sortWithinPartitions("file_date").write.mode("errorifexists").partitionBy("file_date") \
-        .parquet(f"{folder}/_lines")
-    lines = spark.read.parquet(f"{folder}/_lines")
-    lines.select("file_date", "line").sortWithinPartitions("file_date").write.partitionBy("file_date") \
-        .text(f"{folder}/archive")
-    return lines.select("id", "file_date", "line")
+    write_daily_archive(rows, out or work_folder(spark, "daily_csv_archive"))
+    return rows.select("id", archive_date().alias("file_date"), archive_line(rows).alias("line"))
 
 
 def observation_table_build(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -186,6 +186,17 @@ FROM (SELECT partition_id, msg_offset, CASE WHEN json_type(j) = 'OBJECT' THEN j
                   WHERE value IS NOT NULL)))
 """
 
+TOPIC_REPLAY = """
+WITH numbered AS (
+    SELECT *, (row_number() OVER (PARTITION BY partition_id ORDER BY msg_offset) - 1) // 3000 AS epoch,
+           CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS o
+    FROM topic_history)
+SELECT epoch, partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS messages,
+       count(*) FILTER (json_type(o, '$.b_id') = 'VARCHAR'
+                        AND TRY_CAST(json_extract_string(o, '$.created_at') AS TIMESTAMP) IS NOT NULL) AS landed
+FROM numbered GROUP BY ALL
+"""
+
 PAGED_FEED_SCAN = """
 WITH pages AS (
   SELECT poll_id, polled_at, page_skip,
@@ -492,6 +503,7 @@ BY_QUERY = {
     "snapshot_sizes": SNAPSHOT_SIZES,
     "district_hourly_profile": DISTRICT_HOURLY_PROFILE,
     "decode_messages": DECODE_MESSAGES,
+    "topic_replay": TOPIC_REPLAY,
     "paged_feed_scan": PAGED_FEED_SCAN,
     "stream_join_districts": STREAM_JOIN_DISTRICTS,
     "stream_district_counts": STREAM_DISTRICT_COUNTS,

@@ -45,14 +45,16 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run), a fresh local folder is
-    created and registered, so ``DataFrame.checkpoint`` works everywhere.
+    A local session without one gets a fresh temporary folder. On a cluster that
+    would scatter rows over the executors' own disks, so there it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="fleetlens-checkpoints-")
     sc.setCheckpointDir(configured)

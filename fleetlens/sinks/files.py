@@ -6,8 +6,14 @@ re-runnable write a new folder or replace exactly the partitions they own.
 
 from __future__ import annotations
 
+import shutil
+import uuid
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pandas as pd
+import pyarrow.fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_json_records(df: DataFrame, path: str) -> str:
@@ -48,8 +54,34 @@ def read_or_empty(spark, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def csv_lines_by_key(df: DataFrame, path: str, key: str, line: str = "line") -> str:
-    """Write the text column ``line`` into one folder per ``key`` value, each line
-    ending with a newline (Spark's text writer)."""
-    df.select(F.col(key), F.col(line)).write.mode("append").partitionBy(key).text(path)
-    return path
+def write_named_files(lines: DataFrame, folder: str, name_col: str, line_col: str = "line") -> str:
+    """One text file per ``name_col`` value directly below ``folder``, each line ending with a newline.
+
+    All tasks write parts of every file. Then one task per file copies its parts together, a
+    few megabytes at a time, and once all are whole they are renamed into place, so readers
+    never see half a file. Where a file is already there, its lines come first in the new one."""
+    parts = f"_parts-{uuid.uuid4().hex}"
+    lines.select(name_col, line_col).sortWithinPartitions(name_col).write.partitionBy(name_col).text(f"{folder}/{parts}")
+    fs, root = pyarrow.fs.FileSystem.from_uri(folder)
+    sources = [f.base_name for f in fs.get_file_info(pyarrow.fs.FileSelector(f"{root}/{parts}")) if f.type == pyarrow.fs.FileType.Directory]
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, root = pyarrow.fs.FileSystem.from_uri(folder)
+        for source in (s for batch in batches for s in batch["source"]):
+            name, whole = unquote(source.split("=", 1)[1]), f"{parts}/{uuid.uuid4().hex}"
+            found = fs.get_file_info(pyarrow.fs.FileSelector(f"{root}/{parts}/{source}"))
+            paths = sorted(f.path for f in found if f.base_name.startswith("part-"))
+            if fs.get_file_info(f"{root}/{name}").type == pyarrow.fs.FileType.File:
+                paths.insert(0, f"{root}/{name}")
+            with fs.open_output_stream(f"{root}/{whole}") as out:
+                for path in paths:
+                    with fs.open_input_stream(path) as part:
+                        shutil.copyfileobj(part, out, 8 << 20)
+            yield pd.DataFrame({"name": [name], "whole": [whole]})
+
+    if sources:
+        todo = lines.sparkSession.createDataFrame([(s,) for s in sources], "source string").repartition(len(sources), "source")
+        for row in todo.mapInPandas(join, "name string, whole string").collect():
+            fs.move(f"{root}/{row.whole}", f"{root}/{row.name}")
+    fs.delete_dir(f"{root}/{parts}")
+    return folder

@@ -16,6 +16,7 @@ from fleetlens.session import use_utc
 OBSERVATIONS = "taxi_points"
 DISTRICTS = "districts"
 MESSAGES = "feed_messages"
+TOPIC_HISTORY = "topic_history"
 FEED_PAGES = "feed_pages"
 ARCHIVE_LINES = "archive_lines"
 DISTRICT_RESPONSES = "district_responses"

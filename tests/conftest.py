@@ -6,7 +6,7 @@ import pytest
 
 from fleetlens.session import build_session
 
-TABLES = ["taxi_points", "districts", "feed_messages", "feed_pages", "archive_lines", "district_responses"]
+TABLES = ["taxi_points", "districts", "feed_messages", "topic_history", "feed_pages", "archive_lines", "district_responses"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:

@@ -1,12 +1,16 @@
 """Queries without reference SQL: invariants against other queries on the same tables."""
 
 import json
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from fleetlens.plans import batch, outputs
-from tests.conftest import data_dir
+from fleetlens.operators.districts import snapshot_district_counts
+from fleetlens.plans import batch, ingest, outputs
+from fleetlens.sinks.files import write_named_files
+from fleetlens.sources.tables import observations
+from tests.conftest import as_bag, data_dir
 
 SF = data_dir("sf0.01")
 
@@ -46,10 +50,27 @@ def test_feed_poll_ingest_lands_everywhere(spark):
     assert set(message) == {"b_id", "created_at", "lon", "lat"}
 
 
-def test_daily_archive_files_by_local_date(spark):
+def test_daily_archive_is_read_back_row_for_row(spark):
     base = tempfile.mkdtemp(prefix="fleetlens-archive-out-")
-    lines = outputs.daily_csv_archive(spark, SF, base)
-    written = spark.read.text(f"{base}/archive").select(F.input_file_name().alias("f"), "value")
-    assert written.count() == lines.count()
-    dates = {r.file_date for r in lines.select("file_date").distinct().collect()}
-    assert {r.f.split("file_date=")[1].split("/")[0] for r in written.select("f").distinct().collect()} == dates
+    lines = outputs.daily_csv_archive(spark, SF, base).collect()
+    dates = {r.file_date for r in lines}
+    assert {f for f in os.listdir(base) if not f.startswith(".")} == {f"taxi_availability_{d}.csv" for d in dates}
+    scanned = ingest.csv_scan(spark, base).select("path", F.concat_ws(",", "c0", "c1", "c2", "c3").alias("line"))
+    assert as_bag(scanned.collect()) == as_bag((f"taxi_availability_{r.file_date}.csv", r.line) for r in lines)
+    with open(f"{base}/taxi_availability_{min(dates)}.csv", encoding="utf-8") as f:
+        assert f.read().endswith("\n")
+
+    day = max(dates)
+    got = ingest.archive_day_backfill(spark, base, SF, f"20{day}")
+    rows = observations(spark, SF).where(outputs.archive_date() == day)
+    assert as_bag(got.select("batch_id", "name", "count").collect()) == as_bag(snapshot_district_counts(rows, batch.district_index(spark, SF)).collect())
+
+
+def test_lines_join_the_file_of_an_earlier_run(spark):
+    base = tempfile.mkdtemp(prefix="fleetlens-named-")
+    for k in (1, 2):
+        write_named_files(spark.createDataFrame([("a=b%.csv", f"x{k}"), ("c.csv", f"y{k}")], "name string, line string"), base, "name")
+    write_named_files(spark.createDataFrame([], "name string, line string"), base, "name")
+    assert sorted(f for f in os.listdir(base) if not f.startswith(".")) == ["a=b%.csv", "c.csv"]
+    with open(f"{base}/a=b%.csv", encoding="utf-8") as f:
+        assert f.read() == "x1\nx2\n"

@@ -27,6 +27,7 @@ QUERIES = {
     "snapshot_sizes": batch.snapshot_sizes,
     "district_hourly_profile": batch.district_hourly_profile,
     "decode_messages": streams.decode_messages,
+    "topic_replay": streams.topic_replay,
     "paged_feed_scan": batch.paged_feed_scan,
     "stream_join_districts": streams.stream_join_districts,
     "stream_district_counts": streams.stream_district_counts,

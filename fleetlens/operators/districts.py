@@ -200,9 +200,3 @@ def forecast_availability(polls: DataFrame, model: DataFrame) -> DataFrame:
     """``batch_id, created_at, name, predicted`` for every poll and district of the model."""
     return (polls.select("batch_id", "created_at", *weekly_slot("created_at")).join(model, ["dow", "hour"])
             .select("batch_id", "created_at", "name", "predicted"))
-
-
-def top_per_group(df: DataFrame, keys: list[str], order: list, n: int) -> DataFrame:
-    """First ``n`` rows per group; the rank filter is applied before the shuffle."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geometry import double_text
 from fleetlens.functions.messages import encode_observation
 from fleetlens.functions.timefmt import LOCAL_OFFSET, iso_text, to_local
+from fleetlens.operators.pyramid import curve_key
 from fleetlens.session import work_folder
 from fleetlens.sinks.files import replace_partitions, write_named_files
 from fleetlens.sources import feeds as F_
 from fleetlens.sources.tables import FEED_PAGES, observations, read_table
 
 
+# Cells a degree of the curve that orders stored observations.
+CURVE_CELLS = 1024.0
+
+
 def observation_message(df: DataFrame) -> F.Column:
     """The JSON message the poller publishes for one observation row."""
     return encode_observation(F.col("batch_id"), iso_text(F.col("created_at")), F.col("lon"), F.col("lat"))
@@ -69,16 +74,24 @@ def daily_csv_archive(spark: SparkSession, data_dir: str, out: str | None = None
 def observation_table_build(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Columnar observation store: flat coordinates, Parquet partitioned by UTC day.
 
-    Rerunning replaces exactly the days present in the input (dynamic
-    partition overwrite) and never duplicates them.
+    Within a day rows lie along a space-filling curve, so each file covers a small area and
+    :func:`observations_in_view` skips the others. Rerunning replaces exactly the days present
+    in the input (dynamic partition overwrite) and never duplicates them.
     """
     rows = observations(spark, data_dir).select(
         "id", "batch_id", "created_at", "lon", "lat", F.to_date("created_at").alias("day"))
+    place = curve_key(F.floor(F.col("lon") * CURVE_CELLS), F.floor(F.col("lat") * CURVE_CELLS))
     folder = store or work_folder(spark, "observation_store")
-    replace_partitions(rows, folder, ["day"])
+    replace_partitions(rows.withColumn("place", place).repartitionByRange("day", "place"), folder, ["day"], ["place"])
     return spark.read.parquet(folder).select("id", "batch_id", "created_at", "lon", "lat", "day")
 
 
+def observations_in_view(store: DataFrame, west: float, south: float, east: float, north: float) -> DataFrame:
+    """Stored observations inside a rectangle, bounds included. The bounds reach the Parquet reader,
+    which skips files and row groups that lie elsewhere."""
+    return store.where(F.col("lon").between(west, east) & F.col("lat").between(south, north))
+
+
 def feed_poll_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                      kafka: dict[str, str] | None = None) -> DataFrame:
     """Turn landed feed pages into snapshots and land them everywhere the poller did.

@@ -10,7 +10,7 @@ Instants are compared in UTC.
 _POINT_RE = r"'^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*$'"
 
 # Observation rows with parsed coordinates (both null unless both parse) and a row key.
-_POINTS = f"""
+POINTS = f"""
 pts AS (
   SELECT row_number() OVER () AS rk, id, batch_id, timezone('UTC', created_at) AS created_at,
          CASE WHEN lat0 IS NOT NULL THEN lon0 END AS lon,
@@ -49,7 +49,7 @@ inside AS (SELECT rk, name FROM flags WHERE NOT on_edge AND n % 2 = 1),
 covered AS (SELECT rk, name FROM flags WHERE on_edge OR n % 2 = 1)
 """
 
-_SPATIAL = _POINTS + _EDGES_AND_FLAGS
+SPATIAL = POINTS + _EDGES_AND_FLAGS
 
 # The CTE tail above, for statements that define their own ``pts(rk, lon, lat, ...)``.
 POINT_DISTRICT_CTES = _EDGES_AND_FLAGS
@@ -59,7 +59,7 @@ SELECT batch_id, timezone('UTC', created_at) AS created_at
 FROM taxi_points ORDER BY created_at DESC, batch_id DESC LIMIT 1
 """
 
-LATEST_SNAPSHOT = f"""WITH {_POINTS}
+LATEST_SNAPSHOT = f"""WITH {POINTS}
 SELECT id, batch_id, created_at, lon, lat FROM pts WHERE batch_id IN {_NEWEST}
 """
 
@@ -67,16 +67,16 @@ DISTINCT_SNAPSHOTS = """
 SELECT DISTINCT batch_id, timezone('UTC', created_at) AS created_at FROM taxi_points
 """
 
-POINT_COORDINATES = f"""WITH {_POINTS}
+POINT_COORDINATES = f"""WITH {POINTS}
 SELECT id, batch_id, created_at, lon, lat FROM pts
 """
 
-BBOX_FILTER = f"""WITH {_POINTS}
+BBOX_FILTER = f"""WITH {POINTS}
 SELECT id, lon, lat FROM pts
 WHERE lon BETWEEN 103.51461 AND 104.162353 AND lat BETWEEN 1.099306 AND 1.587878
 """
 
-TAXI_BY_TIME = f"""WITH {_POINTS}
+TAXI_BY_TIME = f"""WITH {POINTS}
 SELECT id, batch_id AS b_id, created_at, lon, lat FROM pts
 WHERE created_at >= TIMESTAMP '2024-04-29 23:59:00' AND created_at < TIMESTAMP '2024-04-30 00:00:00'
 """
@@ -98,35 +98,38 @@ FROM (SELECT DISTINCT batch_id, timezone('UTC', created_at) AS created_at,
              timezone('UTC', created_at) + INTERVAL 8 HOUR AS local FROM taxi_points)
 """
 
-DENSITY_HEATMAP = f"""WITH {_POINTS},
+# Weights of the smoothing kernel by offset.
+DENSITY_CELLS = """offs AS (SELECT dx, dy, 3 - greatest(abs(dx), abs(dy)) AS w
+         FROM range(-2, 3) a(dx), range(-2, 3) b(dy))"""
+
+DENSITY_HEATMAP = f"""WITH {POINTS},
 cells AS (SELECT CAST(floor(lon * 256) AS BIGINT) AS cx, CAST(floor(lat * 256) AS BIGINT) AS cy, count(*) AS n
           FROM pts WHERE lon IS NOT NULL GROUP BY 1, 2),
-offs AS (SELECT dx, dy, 3 - greatest(abs(dx), abs(dy)) AS w
-         FROM range(-2, 3) a(dx), range(-2, 3) b(dy))
+{DENSITY_CELLS}
 SELECT cx + dx AS cell_x, cy + dy AS cell_y, CAST(sum(n * w) AS BIGINT) AS weight
 FROM cells, offs GROUP BY 1, 2 HAVING sum(n * w) > 0
 """
 
-JOIN_CONTAINS = f"""WITH {_SPATIAL}
+JOIN_CONTAINS = f"""WITH {SPATIAL}
 SELECT p.id, i.name FROM inside i JOIN pts p USING (rk)
 """
 
-JOIN_COVERS = f"""WITH {_SPATIAL}
+JOIN_COVERS = f"""WITH {SPATIAL}
 SELECT p.id, c.name FROM covered c JOIN pts p USING (rk)
 """
 
-UNMATCHED_POINTS = f"""WITH {_SPATIAL}
+UNMATCHED_POINTS = f"""WITH {SPATIAL}
 SELECT id, batch_id, lon, lat FROM pts
 WHERE lon IS NOT NULL AND rk NOT IN (SELECT rk FROM covered)
 """
 
-DISTRICT_TAXI_AVAILABILITY = f"""WITH {_SPATIAL}
+DISTRICT_TAXI_AVAILABILITY = f"""WITH {SPATIAL}
 SELECT i.name AS district, count(*) AS taxi_count
 FROM inside i JOIN pts p USING (rk) WHERE p.batch_id IN {_NEWEST}
 GROUP BY i.name ORDER BY taxi_count DESC, district
 """
 
-DISTRICT_COUNTS_REFRESH = f"""WITH {_SPATIAL}
+DISTRICT_COUNTS_REFRESH = f"""WITH {SPATIAL}
 SELECT district, taxi_count, created_at, CAST(dayofweek(created_at) + 1 AS INTEGER) AS dow,
        strftime(created_at, '%H:%M:%S') AS time
 FROM (SELECT c.name AS district, count(*) AS taxi_count, max(p.created_at) AS created_at
@@ -134,35 +137,35 @@ FROM (SELECT c.name AS district, count(*) AS taxi_count, max(p.created_at) AS cr
 ORDER BY taxi_count DESC, district
 """
 
-SNAPSHOT_DISTRICT_COUNTS = f"""WITH {_SPATIAL}
+SNAPSHOT_DISTRICT_COUNTS = f"""WITH {SPATIAL}
 SELECT p.batch_id, i.name, count(*) AS count FROM inside i JOIN pts p USING (rk) GROUP BY 1, 2
 """
 
-SNAPSHOT_TIME_DISTRICT_COUNTS = f"""WITH {_SPATIAL}
+SNAPSHOT_TIME_DISTRICT_COUNTS = f"""WITH {SPATIAL}
 SELECT p.batch_id, p.created_at, i.name, count(*) AS count FROM inside i JOIN pts p USING (rk) GROUP BY 1, 2, 3
 """
 
-WINDOWED_DISTRICT_COUNTS = f"""WITH {_SPATIAL}
+WINDOWED_DISTRICT_COUNTS = f"""WITH {SPATIAL}
 SELECT make_timestamp((epoch_us(p.created_at) // 15000000) * 15000000) AS window_start,
        make_timestamp((epoch_us(p.created_at) // 15000000) * 15000000 + 15000000) AS window_end,
        i.name, count(*) AS count
 FROM inside i JOIN pts p USING (rk) GROUP BY 1, 2, 3
 """
 
-DISTRICT_COUNTS_AT_MINUTE = f"""WITH {_SPATIAL}
+DISTRICT_COUNTS_AT_MINUTE = f"""WITH {SPATIAL}
 SELECT i.name AS district, count(*) AS taxi_count FROM inside i JOIN pts p USING (rk)
 WHERE p.created_at >= TIMESTAMP '2024-04-29 23:59:00' AND p.created_at < TIMESTAMP '2024-04-30 00:00:00'
 GROUP BY 1
 """
 
-SNAPSHOT_SIZES = f"""WITH {_SPATIAL},
+SNAPSHOT_SIZES = f"""WITH {SPATIAL},
 cov AS (SELECT DISTINCT rk FROM covered)
 SELECT batch_id, created_at, count(*) AS points, count(lon) AS located,
        count(CASE WHEN lon IS NOT NULL AND cov.rk IS NULL THEN 1 END) AS outside
 FROM pts LEFT JOIN cov USING (rk) GROUP BY 1, 2
 """
 
-DISTRICT_HOURLY_PROFILE = f"""WITH {_SPATIAL},
+DISTRICT_HOURLY_PROFILE = f"""WITH {SPATIAL},
 slots AS (SELECT CAST(dayofweek(local) + 1 AS INTEGER) AS dow, CAST(hour(local) AS INTEGER) AS hour,
                  count(*) AS snapshots
           FROM (SELECT DISTINCT batch_id, created_at, created_at + INTERVAL 8 HOUR AS local FROM pts)
@@ -296,7 +299,7 @@ FROM (SELECT name, CAST(translate(regexp_replace(regexp_replace(
       FROM districts)
 """
 
-OBSERVATION_TABLE_BUILD = f"""WITH {_POINTS}
+OBSERVATION_TABLE_BUILD = f"""WITH {POINTS}
 SELECT id, batch_id, created_at, lon, lat, CAST(created_at AS DATE) AS day FROM pts
 """
 
@@ -313,7 +316,7 @@ FROM (SELECT poll_id, page_skip, i,
             WHERE json_type(j, '$.value') = 'ARRAY'))
 """
 
-DAILY_CSV_ARCHIVE = f"""WITH {_POINTS}
+DAILY_CSV_ARCHIVE = f"""WITH {POINTS}
 SELECT id, strftime(created_at + INTERVAL 8 HOUR, '%y-%m-%d') AS file_date,
        batch_id || ',' || strftime(created_at, '%Y-%m-%dT%H:%M:%S')
        || CASE WHEN epoch_us(created_at) % 1000000 <> 0
@@ -322,7 +325,7 @@ SELECT id, strftime(created_at + INTERVAL 8 HOUR, '%y-%m-%d') AS file_date,
 FROM pts
 """
 
-MINUTE_BUCKETS = f"""WITH {_POINTS}
+MINUTE_BUCKETS = f"""WITH {POINTS}
 SELECT strftime(local, '%H%M') AS hhmm, count(*) AS points,
        list({{'lon': lon, 'lat': lat}} ORDER BY lon, lat) AS positions
 FROM (SELECT *, created_at + INTERVAL 8 HOUR AS local FROM pts WHERE lon IS NOT NULL)
@@ -350,10 +353,10 @@ def _kmeans(located: str, k: int, rounds: int) -> str:
     return ",\n".join(ctes)
 
 
-_LOCATED = f"""{_POINTS},
+_LOCATED = f"""{POINTS},
 loc AS (SELECT rk, id, batch_id, lon, lat FROM pts WHERE lon IS NOT NULL)"""
 
-_LATEST_LOCATED = f"""{_POINTS},
+_LATEST_LOCATED = f"""{POINTS},
 loc AS (SELECT rk, id, batch_id, lon, lat FROM pts WHERE lon IS NOT NULL AND batch_id IN {_NEWEST})"""
 
 KMEANS_ASSIGN = f"""WITH {_kmeans(_LOCATED, 4, 5)}
@@ -378,14 +381,14 @@ FROM (SELECT fetched_at, position, name, CASE WHEN json_valid(geojson) THEN geoj
       FROM (""" + DISTRICT_FEED_SCAN + """))
 """
 
-_SHAPES = r"""
+SHAPES = r"""
 shapes AS (
   SELECT name, CAST(translate(regexp_replace(regexp_replace(
            regexp_replace(trim(location), '^MULTIPOLYGON\s*', ''),
            '([-+0-9.eE]+)\s+([-+0-9.eE]+)', '[\1,\2]', 'g'), '\s+', '', 'g'), '()', '[]') AS DOUBLE[][][][]) AS g
   FROM districts WHERE location IS NOT NULL)"""
 
-MAP_DISTRICTS = f"""WITH {_SHAPES}
+MAP_DISTRICTS = f"""WITH {SHAPES}
 SELECT name,
        (list_min(list_transform(flatten(flatten(g)), lambda v: v[1]))
         + list_max(list_transform(flatten(flatten(g)), lambda v: v[1]))) / 2 AS center_lon,
@@ -396,7 +399,7 @@ SELECT name,
 FROM shapes
 """
 
-OBSERVATION_PUBLISH = f"""WITH {_POINTS}
+OBSERVATION_PUBLISH = f"""WITH {POINTS}
 SELECT id, CAST(json_object('b_id', batch_id,
                             'created_at', strftime(created_at, '%Y-%m-%dT%H:%M:%S')
                               || CASE WHEN epoch_us(created_at) % 1000000 <> 0
@@ -406,7 +409,7 @@ SELECT id, CAST(json_object('b_id', batch_id,
 FROM pts
 """
 
-DISTRICT_REFRESH = f"""WITH {_SHAPES.replace("WHERE location IS NOT NULL", "")},
+DISTRICT_REFRESH = f"""WITH {SHAPES.replace("WHERE location IS NOT NULL", "")},
 current AS (SELECT d.name, timezone('UTC', d.created_at) AS created_at, s.g AS geometry
             FROM districts d JOIN shapes s USING (name)),
 entries AS (SELECT * FROM ({DISTRICT_GEOJSON_PARSE}) WHERE geometry IS NOT NULL),
@@ -422,13 +425,16 @@ FROM current c FULL OUTER JOIN latest l ON c.name = l.name
 _NEW_FLAGS = (_EDGES_AND_FLAGS[_EDGES_AND_FLAGS.index("flags AS"):].replace("flags", "new_flags")
               .replace("JOIN edges", "JOIN new_edges").replace("inside AS", "new_inside AS").replace("covered AS", "new_covered AS"))
 
-BOUNDARY_CHANGE_RECOUNT = f"""WITH {_SPATIAL},
-new_rings AS (SELECT name, unnest(flatten(geometry)) AS r FROM ({DISTRICT_REFRESH}) WHERE geometry IS NOT NULL),
-new_edges AS (
+# The same for outlines given as nested arrays in ``new_rings(name, r)``.
+NEW_EDGES_AND_FLAGS = """new_edges AS (
   SELECT *, least(x1, x2) AS xmin, greatest(x1, x2) AS xmax, least(y1, y2) AS ymin, greatest(y1, y2) AS ymax
   FROM (SELECT name, e[1][1] AS x1, e[1][2] AS y1, e[2][1] AS x2, e[2][2] AS y2
         FROM (SELECT name, unnest(list_zip(r[1:len(r) - 1], r[2:])) AS e FROM new_rings))),
-{_NEW_FLAGS},
+""" + _NEW_FLAGS
+
+BOUNDARY_CHANGE_RECOUNT = f"""WITH {SPATIAL},
+new_rings AS (SELECT name, unnest(flatten(geometry)) AS r FROM ({DISTRICT_REFRESH}) WHERE geometry IS NOT NULL),
+{NEW_EDGES_AND_FLAGS},
 o AS (SELECT batch_id, name, count(*) AS n FROM inside JOIN pts USING (rk) GROUP BY ALL),
 c AS (SELECT batch_id, name, count(*) AS n FROM new_inside JOIN pts USING (rk) GROUP BY ALL)
 SELECT batch_id, name, coalesce(o.n, 0) AS old_count, coalesce(c.n, 0) AS new_count
@@ -436,7 +442,7 @@ FROM o FULL JOIN c USING (batch_id, name) WHERE coalesce(o.n, 0) <> coalesce(c.n
 """
 
 # Equal observations are numbered on each side and pair off by number.
-TOPIC_TABLE_RECONCILE = f"""WITH {_POINTS}, {_MESSAGES},
+TOPIC_TABLE_RECONCILE = f"""WITH {POINTS}, {_MESSAGES},
 topic AS (
   SELECT batch_id, created_at, CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN [lon, lat] END AS place
   FROM dm WHERE batch_id IS NOT NULL AND created_at IS NOT NULL),
@@ -453,7 +459,7 @@ FROM a FULL JOIN b ON a.batch_id = b.batch_id AND a.created_at = b.created_at AN
 GROUP BY 1, 2
 """
 
-DISTRICT_CENTERS_GEOJSON = f"""WITH {_SHAPES}
+DISTRICT_CENTERS_GEOJSON = f"""WITH {SHAPES}
 SELECT name, CAST(json_object('type', 'GeometryCollection', 'geometries', json_array(
          json_object('type', 'Point', 'coordinates', [
            (list_min(list_transform(flatten(flatten(g)), lambda v: v[1]))
@@ -464,7 +470,7 @@ SELECT name, CAST(json_object('type', 'GeometryCollection', 'geometries', json_a
 FROM shapes
 """
 
-SNAPSHOT_GEOJSON = f"""WITH {_POINTS}
+SNAPSHOT_GEOJSON = f"""WITH {POINTS}
 SELECT batch_id, created_at,
        CAST(json_object('type', 'FeatureCollection', 'features',
          coalesce(list(json_object('type', 'Feature',

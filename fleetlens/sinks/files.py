@@ -34,12 +34,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> str:
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str], order_by: list[str] | None = None) -> str:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite),
     so re-running a day replaces that day and leaves the others. Rows are
     sorted by partition within each task, so a task keeps one file open at a
-    time; no partition value is funnelled through a single task."""
-    (df.sortWithinPartitions(*partition_by).write.mode("overwrite")
+    time; no partition value is funnelled through a single task. ``order_by`` columns
+    order the rows of each file and are not written."""
+    order_by = order_by or []
+    (df.sortWithinPartitions(*partition_by, *order_by).drop(*order_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     return path
 

@@ -1,9 +1,11 @@
 """Queries without reference SQL: invariants against other queries on the same tables."""
 
+import glob
 import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fleetlens.operators.districts import snapshot_district_counts
@@ -74,3 +76,32 @@ def test_lines_join_the_file_of_an_earlier_run(spark):
     assert sorted(f for f in os.listdir(base) if not f.startswith(".")) == ["a=b%.csv", "c.csv"]
     with open(f"{base}/a=b%.csv", encoding="utf-8") as f:
         assert f.read() == "x1\nx2\n"
+
+
+def test_small_view_reads_few_files(spark):
+    store = tempfile.mkdtemp(prefix="fleetlens-store-") + "/t"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        outputs.observation_table_build(spark, SF, store)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    west, south, east, north = box = (103.80, 1.30, 103.81, 1.31)
+    read = rows = 0
+    for group in (g for f in glob.glob(f"{store}/day=*/part-*.parquet") for g in _row_groups(f)):
+        bounds = {c["path_in_schema"]: c["statistics"] for c in group["columns"]}
+        lon, lat = bounds["lon"], bounds["lat"]
+        rows += group["num_rows"]
+        if lon and lat and lon["min"] is not None and lon["min"] <= east and lon["max"] >= west and lat["min"] <= north and lat["max"] >= south:
+            read += group["num_rows"]
+    assert read < 0.35 * rows
+    view = outputs.observations_in_view(spark.read.parquet(store), *box)
+    want = batch.point_coordinates(spark, SF).where(f"lon BETWEEN {west} AND {east} AND lat BETWEEN {south} AND {north}")
+    assert view.count() == want.count() > 0
+    assert "GreaterThanOrEqual(lon" in view._jdf.queryExecution().executedPlan().toString()
+
+
+def _row_groups(path):
+    meta = pq.ParquetFile(path).metadata
+    return [meta.row_group(k).to_dict() for k in range(meta.num_row_groups)]

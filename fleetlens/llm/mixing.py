@@ -2,9 +2,12 @@
 
 Every source gets a target number of words. Each of its documents is then taken
 ``target / size of the source`` times on average: the whole part for certain, and
-the fraction by pivotal rounding. Two documents with fractional copies meet, and mass
-(in words) moves between them at random until one of them is whole. So the words
-taken stay at the target, and every document keeps its expected share.
+the fraction by pivotal rounding. A document with fractional copies meets the smaller
+ones, and mass (in words) moves between them at random until one side is whole. So the
+words taken stay at the target, and every document keeps its expected share.
+
+Documents that hold a hundredth of their source or more are rounded first. What they take
+too much or too little, all the smaller documents of the source make up for.
 
 Rounding works in small groups of one source's documents. Each group leaves at most
 one fractional document; these meet again in groups of groups, up to a single one per
@@ -28,6 +31,8 @@ from fleetlens.session import broadcast_if_small, materialize
 
 MAX_REPEATS = 3
 GROUP_ROWS = 512
+# Documents with at least this part of their source's words are rounded before the others.
+LARGE_PART = 100
 FAN_IN = 64
 MAX_BROADCAST_SOURCES = 1_000_000
 
@@ -63,56 +68,70 @@ def source_targets(sized: DataFrame, weights: dict[str | None, float] | None, ma
 def pivot(group: pd.DataFrame) -> pd.DataFrame:
     """Round the fractions of one group, leaving at most one (``extra`` stays null there).
 
-    Large documents meet first, so the one left open is small and so is its rounding error."""
+    From the largest down, each document trades mass with all smaller ones at once, each of
+    them moving as far as it could in either direction, until the document is whole. So the
+    one left open is mostly the smallest, and so is its rounding error."""
     group = group.sort_values(["size", "draw"], ascending=[False, True], kind="stable").reset_index(drop=True)
     fraction, words = group["fraction"].to_numpy(float).copy(), group["size"].to_numpy(float)
-    chance = group["chance"].to_numpy(float)
-    open_ = -1
-    for k in np.flatnonzero((fraction > 0) & (fraction < 1)).tolist():
-        if words[k] == 0:  # no words to move
-            fraction[k] = float(chance[k] < fraction[k])
-            continue
-        if open_ < 0:
-            open_ = k
-            continue
-        i, j = open_, k
-        up, down = (1 - fraction[i]) * words[i], fraction[i] * words[i]
-        room, mass = (1 - fraction[j]) * words[j], fraction[j] * words[j]
-        to_i, to_j = min(up, mass), min(room, down)
-        if chance[k] * (to_i + to_j) < to_j:
-            fraction[i], fraction[j] = (1.0 if up <= mass else fraction[i] + mass / words[i]), (0.0 if mass <= up else fraction[j] - up / words[j])
-        else:
-            fraction[i], fraction[j] = (0.0 if down <= room else fraction[i] - room / words[i]), (1.0 if room <= down else fraction[j] + down / words[j])
-        open_ = next((m for m in (i, j) if 0 < fraction[m] < 1), -1)
+    random = np.random.default_rng(group["draw"].to_numpy(np.int64).view(np.uint64))
+    empty = words == 0  # no words to move
+    fraction[empty] = np.where((fraction > 0) & (fraction < 1), random.random(len(words)) < fraction, fraction)[empty]
+    for k in range(len(words)):
+        while 0 < fraction[k] < 1:
+            rest = k + 1 + np.flatnonzero((fraction[k + 1:] > 0) & (fraction[k + 1:] < 1))
+            if not len(rest):
+                break
+            step = np.minimum(fraction[rest], 1 - fraction[rest])
+            held = float(step @ words[rest])
+            gain, loss = min((1 - fraction[k]) * words[k], held), min(fraction[k] * words[k], held)
+            moved = gain if random.random() * (gain + loss) < loss else -loss
+            fraction[k] += moved / words[k]
+            fraction[rest] -= step * (moved / held)
+            fraction = np.where(fraction < 1e-9, 0, np.where(fraction > 1 - 1e-9, 1, fraction))
     group["fraction"] = fraction
     group["extra"] = pd.array(np.where((fraction > 0) & (fraction < 1), -1, fraction).astype(np.int64), dtype="Int64")
     group.loc[group["extra"] < 0, "extra"] = pd.NA
     return group
 
 
+def _split_ratio(ratio: F.Column, rows: DataFrame) -> DataFrame:
+    """Add whole copies, the fraction to round and the random choices of a document."""
+    return (rows.withColumn("whole", F.floor(ratio)).withColumn("fraction", ratio - F.col("whole"))
+            .withColumn("chance", F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(1 << 40)) / F.lit(float(1 << 40))).withColumn("extra", F.lit(None).cast("long")))
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    """Rows that are still fractional, decided by chance."""
+    return rows.withColumn("extra", F.coalesce("extra", (F.col("chance") < F.col("fraction")).cast("long")))
+
+
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None, *, max_repeats: int = MAX_REPEATS,
                 id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """One row per document: ``id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``."""
     words = F.regexp_count(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]++"))
-    sized = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                                    words.cast("long").alias("size")), "mix-sizes")
+    sized = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), words.cast("long").alias("size"),
+                                    F.xxhash64(id_col, text_col, F.lit("mix")).alias("draw")), "mix-sizes")
     targets = materialize(source_targets(sized, weights, max_repeats), "mix-targets")
     largest = targets.agg(F.max("source_rows")).first()[0] or 1
     known = broadcast_if_small(targets.withColumnRenamed("source", "s"), MAX_BROADCAST_SOURCES)
-    ratio = F.when(F.col("source_size") > 0, F.least(F.lit(float(max_repeats)), F.col("target") / F.col("source_size"))).otherwise(1.0)
-    draw = F.xxhash64("id", F.lit("mix"))
-    level = (sized.join(known, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-             .withColumn("whole", F.floor(ratio)).withColumn("fraction", ratio - F.col("whole"))
-             .withColumn("draw", draw).withColumn("chance", F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(1 << 40)) / F.lit(float(1 << 40)))
-             .withColumn("bucket", F.pmod("draw", F.ceil(F.col("source_rows") / GROUP_ROWS))).withColumn("extra", F.lit(None).cast("long")))
-    done = None
+    rows = sized.join(known, F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    large = (F.col("size") > 0) & (F.col("size") * LARGE_PART >= F.col("source_size"))
+
+    ratio = F.least(F.lit(float(max_repeats)), F.col("target") / F.col("source_size"))
+    first = _split_ratio(ratio, rows.where(large)).withColumn("bucket", F.lit(0).cast("long"))
+    first = materialize(_settled(first.groupBy("source", "bucket").applyInPandas(pivot, first.schema)), "mix-large")
+    taken = first.groupBy(F.col("source").alias("s")).agg(F.sum((F.col("whole") + F.col("extra")) * F.col("size")).alias("taken"), F.sum("size").alias("held"))
+
+    rest = rows.where(~large).join(broadcast_if_small(taken, MAX_BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("s")), "left").fillna(0, ["taken", "held"])
+    open_size = F.col("source_size") - F.col("held")
+    ratio = F.when(open_size > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(max_repeats)), (F.col("target") - F.col("taken")) / open_size))).otherwise(1.0)
+    level = _split_ratio(ratio, rest).drop("s", "taken", "held").withColumn("bucket", F.pmod("draw", F.ceil(F.col("source_rows") / GROUP_ROWS)))
+    done = first
     for _ in range(2 + max(0, ceil(log(max(1, largest / GROUP_ROWS), FAN_IN)))):
         rounded = materialize(level.groupBy("source", "bucket").applyInPandas(pivot, level.schema), "mix-rounded")
-        whole = rounded.where("extra is not null")
-        done = whole if done is None else done.unionByName(whole)
+        done = done.unionByName(rounded.where("extra is not null"))
         level = rounded.where("extra is null").withColumn("bucket", F.floor(F.col("bucket") / FAN_IN))
-    last = level.withColumn("extra", (F.col("chance") < F.col("fraction")).cast("long"))
-    return done.unionByName(last).select("id", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
+    return done.unionByName(_settled(level)).select("id", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"))
 
 
 def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +141,9 @@ def mixture_report(spark: SparkSession, data_dir: str) -> DataFrame:
                         "copies", "source")
 
 
-def apply_mix(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
+def apply_mix(docs: DataFrame, weights: dict[str | None, float] | None = None, *, id_col: str = "doc_id", **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, zero times included."""
-    copies = mix_sources(docs, weights).groupBy(F.col("id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
+    copies = mix_sources(docs, weights, id_col=id_col, **options).groupBy(F.col("id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
     named = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    return (named.join(copies, F.col("row.doc_id").eqNullSafe(F.col("mixed_id"))).where("copies > 0")
+    return (named.join(copies, F.col(f"row.{id_col}").eqNullSafe(F.col("mixed_id"))).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import textbytes as tb
-from fleetlens.llm.components import connected_components
+from fleetlens.operators.components import connected_components
 from fleetlens.session import broadcast_if_small, materialize
 
 NGRAM = 5
@@ -218,8 +218,10 @@ def similar_classes(docs: DataFrame, *, n: int = NGRAM, percent: int = SIMILAR_P
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id``, ``size`` of its shingle set and ``component``, the
     smallest id it reaches over links (itself included). Ids are integers; rows that share
-    an id are one document and should hold the same text."""
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    an id are one document and should hold the same text. Rows without an id link with nothing
+    and have no component."""
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    docs, nameless = rows.where("id IS NOT NULL"), _describe(rows.where("id IS NULL"), n)
     described = materialize(_describe(docs, n), "join-described")
     firsts = described.where("size > 0").groupBy("k1", "k2", "size").agg(
         F.min("id").alias("id"), *(F.min(s).alias(s) for s in SIGNATURE))
@@ -274,7 +276,8 @@ def similar_classes(docs: DataFrame, *, n: int = NGRAM, percent: int = SIMILAR_P
         "k1", "k2", F.col("size").alias("set_size"), F.coalesce("component", "id").alias("component"))
     return (described.select("id", "size", "k1", "k2").alias("d")
             .join(named.alias("n"), (F.col("d.k1") == F.col("n.k1")) & (F.col("d.k2") == F.col("n.k2")) & (F.col("size") == F.col("set_size")), "left")
-            .select("id", "size", F.coalesce("component", "id").alias("component")))
+            .select("id", "size", F.coalesce("component", "id").alias("component"))
+            .unionByName(nameless.select("id", "size", F.lit(None).cast("long").alias("component"))))
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,10 +286,10 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
-def keep_one_per_class(docs: DataFrame, **options) -> DataFrame:
+def keep_one_per_class(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class.
 
     Rows that share an id stay or go together; rows without an id stay."""
-    classes = similar_classes(docs, **options).where("id <> component").select(F.col("id").alias("doc_id")).distinct()
-    classes = materialize(classes, "join-others")
-    return docs.join(broadcast_if_small(classes, MAX_BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
+    others = similar_classes(docs, id_col=id_col, **options).where("id <> component").select(F.col("id").alias(id_col)).distinct()
+    others = materialize(others, "join-others")
+    return docs.join(broadcast_if_small(others, MAX_BROADCAST_IDS), id_col, "left_anti").select(docs.columns)

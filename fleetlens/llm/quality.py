@@ -1,21 +1,21 @@
-"""Quality rules: plain text rules and a language model's perplexity bands.
+"""Quality rules: plain text rules and the perplexity bands of an n-gram language model.
 
-The language model counts, for every word and every pair of neighbouring words, the
-documents that hold it. All documents are counted and all are scored. A document is
-scored by what the *other* documents hold, so noise cannot vouch for itself.
+The model predicts each byte of a text from the four before it. Spark counts the n-grams of
+all documents and smooths them by modified Kneser-Ney: seen n-grams give up a discount that
+depends on their count, and what they give up goes to the next shorter n-gram, which counts
+by how many different bytes it follows. Every n-gram that is scored was also counted, so its
+smoothed probability is worked out once, by joins between the orders. An n-gram fits into
+one number, so keys are exact and their neighbours are found by shifting bits.
 
-Texts stay where they are read. Each task packs the distinct n-grams of a block of
-documents by hash range; one group per range counts them over the whole corpus and
-returns what each document gains there; one group per block adds that up. The number
-of ranges grows with the corpus, and no part of the model is broadcast.
+The finished model lies in files of sorted keys and values. A task looks up a block of texts
+file by file, so it needs no more memory for a large model than for a small one.
 
-A document's perplexity is compared with the ranges that are dense in its language.
-Each sizeable kind of text has a range of its own, and so does not widen the others'.
-Text less probable than the range below it, and in no other, is noise. Low
-perplexity alone rejects nothing: such a text resembles others, as a copy does.
+A document's perplexity per word is compared with the ranges that are dense in its language. Each
+sizeable kind of text has a range of its own, and so does not widen the others'. Text well
+above every range is noise; text far below all of them says the same few things over and over.
 
-A null text has no words and fails the word-count rule. A null language is a
-language of its own. Repeated rows are scored each; an empty table gives no rows.
+A null text has no words and fails the word-count rule. A null language is a language of
+its own. Repeated rows are scored each; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -24,59 +24,45 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import textbytes as tb
-from fleetlens.session import broadcast_if_small, materialize
+from fleetlens.session import broadcast_if_small, materialize, work_folder
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
-# A stretch of DENSE_BINS histogram bins (in nats per n-gram) is dense if it holds this share of a language's documents.
-BIN_WIDTH, DENSE_BINS, DENSE_SHARE = 0.05, 5, 0.04
-# Extra width of a range, and that of a text of one n-gram; the latter shrinks with
-# the square root of their number, as the noise of a mean does.
-LEAST_WIDTH, SHORT_TEXT_WIDTH = 0.1, 2.0
+ORDER = 5
+# Bits of one byte in an n-gram's key: its value plus one, 0 before the start of a text.
+KEY_BITS = 9
 
-MAX_BROADCAST_IDS = 1_000_000
+# A stretch of DENSE_BINS histogram bins (in nats a word) is dense if it holds this share of a language's documents.
+BIN_WIDTH, DENSE_BINS, DENSE_SHARE = 0.1, 4, 0.04
+# Distance from the ranges at which a text of one word is rejected; it shrinks with the square
+# root of their number, as the noise of a mean does. Repetition has to stand out by more.
+SHORT_TEXT_WIDTH, LOW_WIDTH = 6.0, 0.5
 
-# Bytes of text whose n-grams are packed together, and bytes of text for each hash range.
-BLOCK_TEXT, RANGE_TEXT = 32 << 20, 8 << 20
-# An n-gram's entry is its hash's upper bits and, below them, the document's number in its block.
-DOC_BITS = 20
-# What an n-gram counts in addition to the other documents that hold it.
-UNSEEN = 1.0
-# Sums of logarithms travel as whole numbers of this part of a nat.
-GAIN_STEPS = 64
+MAX_BROADCAST_IDS = 1_000_000
+MODEL_FILE_GRAMS = 1_000_000
+# Model files that a worker keeps in memory; it reads the others again for each block.
+KEPT_FILES = 8
+BLOCK_TEXT = 8 << 20
 
 _SYMBOL_MARKS = tb.byte_set(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers byte plane by byte plane."""
-    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpack(packed: bytes, n: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd", asbytes=True), np.uint8).reshape(8, n)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
-def _distinct(entries: np.ndarray) -> np.ndarray:
-    entries = np.sort(entries)
-    return entries[np.concatenate([[True], entries[1:] != entries[:-1]])] if len(entries) else entries
-
-
-def gram_entries(words: tb.Words, first_doc: int) -> np.ndarray:
-    """Sorted distinct entries of the words and word pairs of each row."""
-    pairs, at = tb.window_hashes(words, 2)
-    docs = (words.rows + first_doc).astype(np.uint64)
-    hashes, docs = np.concatenate([tb.mix(words.hashes), pairs]), np.concatenate([docs, docs[at]])
-    return _distinct((hashes >> np.uint64(DOC_BITS) << np.uint64(DOC_BITS)) | docs)
+def gram_keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The n-gram that ends at each byte, none reaching back beyond its text."""
+    at = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    keys = data.astype(np.int64) + 1
+    for back in range(1, ORDER):
+        inside = np.flatnonzero(at >= back)
+        keys[inside] |= (data[inside - back].astype(np.int64) + 1) << (KEY_BITS * back)
+    return keys
 
 
 def repeated_words(words: tb.Words, size: int = REPEAT_WINDOW) -> np.ndarray:
@@ -118,122 +104,106 @@ def text_rules(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
 RULE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-PACKED = "part int, block long, n_grams long, n_entries long, grams binary, holders binary, docs binary, rows binary"
-GAINS = "block long, n_docs long, n_new long, docs binary, gains binary, rows binary"
-
-
-def pack_grams(docs: DataFrame, parts: int, keep: list[str], text_col: str) -> DataFrame:
-    """The n-grams of each block of documents, a row for each of ``parts`` hash ranges,
-    and a row with the documents' ``keep`` columns and rule counts."""
-
-    def block_rows(block: int, entries: list[np.ndarray], described: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(described)
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema) as out:
-            out.write_table(table)
-        yield _packed_row(block % parts, block, rows=sink.getvalue().to_pybytes())
-        found = np.sort(np.concatenate(entries))
-        entries.clear()
-        cuts = np.array([-(-(k << 64) // parts) for k in range(1, parts)], dtype=np.uint64)
-        cuts = np.concatenate([[0], np.searchsorted(found, cuts >> np.uint64(DOC_BITS) << np.uint64(DOC_BITS)), [len(found)]])
-        for part in np.flatnonzero(np.diff(cuts)):
-            own = found[cuts[part]:cuts[part + 1]]
-            grams = own >> np.uint64(DOC_BITS)
-            starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-            numbers = own & np.uint64((1 << DOC_BITS) - 1)
-            steps = np.diff(numbers, prepend=np.uint64(0))
-            steps[starts] = numbers[starts]
-            yield _packed_row(part, block, len(starts), len(own), _pack(np.diff(grams[starts], prepend=np.uint64(0))),
-                              _pack(np.diff(starts, append=len(own))), _pack(steps))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size, n = TaskContext.get().partitionId() << 32, 0, 0
-        entries: list[np.ndarray] = []
-        described: list[pa.RecordBatch] = []
+def count_grams(docs: DataFrame, text_col: str) -> DataFrame:
+    """``gram, n`` over all texts, added up in each task before they travel."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, bounds in tb.text_blocks(batch.column(len(keep))):
-                if n and (size + len(data) > BLOCK_TEXT or n + end - first > 1 << DOC_BITS):
-                    yield from block_rows(block, entries, described)
-                    block, size, n, entries, described = block + 1, 0, 0, [], []
-                found = gram_entries(tb.words_of(data, bounds), n)
-                held = np.bincount((found & np.uint64((1 << DOC_BITS) - 1)).astype(np.int64) - n, minlength=end - first)
-                rules = text_rules(data, bounds)
-                described.append(pa.RecordBatch.from_arrays(
-                    [batch.column(k).slice(first, end - first) for k in range(len(keep))]
-                    + [pa.array(rules[c], pa.int64()) for c in RULE_COLUMNS] + [pa.array(held, pa.int64())], names=[*keep, *RULE_COLUMNS, "n_grams"]))
-                entries.append(found)
-                size, n = size + len(data), n + end - first
-        if n:
-            yield from block_rows(block, entries, described)
-
-    packed = docs.select(*keep, F.col(text_col).cast("string").alias("__text")).mapInArrow(pack, PACKED)
-    return packed.repartition(parts, "part")
-
-
-def _packed_row(part: int, block: int, n_grams: int = 0, n_entries: int = 0, grams: bytes | None = None,
-                holders: bytes | None = None, docs: bytes | None = None, rows: bytes | None = None) -> pa.RecordBatch:
-    values = (int(part), block, n_grams, n_entries, grams, holders, docs, rows)
-    types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 4)
-    names = ("part", "block", "n_grams", "n_entries", "grams", "holders", "docs", "rows")
-    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=names)
-
-
-def count_range(packed: pa.Table) -> pa.Table:
-    """Count the n-grams of one hash range over all blocks, and add up for each document
-    the logarithms of how much likelier than unseen ones its n-grams are."""
-    out: dict[str, list] = {c: [] for c in ("block", "n_docs", "n_new", "docs", "gains", "rows")}
-    rows = packed.to_pylist()
-    filled = [r for r in rows if r["n_grams"]]
-    grams = [np.cumsum(_unpack(r["grams"], r["n_grams"]), dtype=np.uint64) for r in filled]
-    holders = [_unpack(r["holders"], r["n_grams"]).astype(np.int64) for r in filled]
-    seen, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]), return_inverse=True)
-    total = np.bincount(which, weights=np.concatenate([np.zeros(0), *holders]), minlength=len(seen))
-    at, n_new = 0, len(seen)
-    for r, n in zip(filled, holders):
-        gain = np.log((total[which[at:at + len(n)]] - 1 + UNSEEN) / UNSEEN)
-        at += len(n)
-        steps = _unpack(r["docs"], r["n_entries"]).astype(np.int64)
-        ends = np.cumsum(n)
-        before = np.concatenate([[0], np.cumsum(steps)])[ends - n]
-        sums = np.bincount(np.cumsum(steps) - np.repeat(before, n), weights=np.repeat(gain, n))
-        docs = np.flatnonzero(sums)
-        gains = np.round(sums[docs] * GAIN_STEPS).astype(np.uint64)
-        for c, v in zip(out, (r["block"], len(docs), n_new, _pack(np.diff(docs, prepend=0)), _pack(gains), None)):
-            out[c].append(v)
-        n_new = 0
-    for r in rows:
-        if r["rows"] is not None:
-            for c, v in zip(out, (r["block"], 0, 0, None, None, r["rows"])):
-                out[c].append(v)
-    types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
-    return pa.table({c: pa.array(v, t) for (c, v), t in zip(out.items(), types)})
-
-
-def add_gains(parts: pa.Table) -> pa.Table:
-    """The documents of one block with ``gain``, the sum over all hash ranges; ``n_new``
-    holds, on the block's first document, n-grams counted nowhere else."""
-    rows = parts.to_pylist()
-    with pa.ipc.open_stream(next(r["rows"] for r in rows if r["rows"] is not None)) as stream:
-        table = stream.read_all()
-    gain, n_new = np.zeros(len(table), np.int64), np.zeros(len(table), np.int64)
-    for r in rows:
-        if r["n_docs"]:
-            gain[np.cumsum(_unpack(r["docs"], r["n_docs"])).astype(np.int64)] += _unpack(r["gains"], r["n_docs"]).astype(np.int64)
-        n_new[0] += r["n_new"]
-    return table.append_column("n_new", pa.array(n_new)).append_column("gain", pa.array(gain / GAIN_STEPS))
+            for _, _, data, bounds in tb.text_blocks(batch.column(0), BLOCK_TEXT):
+                keys = np.sort(gram_keys(data, bounds))
+                first = np.flatnonzero(np.diff(keys, prepend=-1))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(np.diff(first, append=len(keys)))], names=["gram", "n"])
+
+    texts = docs.select(F.col(text_col).cast("string").alias("text"))
+    return texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def discounts(counts: DataFrame) -> list[float]:
+    """What n-grams seen once, twice and more often give up, from how many there are of each count."""
+    seen = {r.n: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
+    n1, n2, n3, n4 = (seen.get(k, 0) for k in (1, 2, 3, 4))
+    once = n1 / (n1 + 2 * n2) if n1 else 0.0
+    plain = [k - (k + 1) * once * after / n if n else 0.0 for k, n, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    # In a small or odd corpus the estimates can leave their range.
+    return [min(max(d, 0.1 * k), 0.9 * k) for k, d in enumerate(plain, 1)]
+
+
+def smoothed(counts: DataFrame) -> DataFrame:
+    """``gram, p``: the modified Kneser-Ney probability of each n-gram's last byte after the others.
+
+    No group is larger than the number of bytes there are."""
+    orders = [materialize(counts, "gram-counts")]
+    for length in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND((1 << KEY_BITS * length) - 1)
+        orders.append(materialize(orders[-1].groupBy(shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n")), "gram-counts"))
+    lower = None
+    for length, grams in enumerate(reversed(orders), 1):
+        once, twice, more = discounts(grams)
+        given = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+        context = Window.partitionBy(F.shiftright("gram", KEY_BITS))
+        parts = grams.select("gram", ((F.col("n") - given) / F.sum("n").over(context)).alias("own"), (F.sum(given).over(context) / F.sum("n").over(context)).alias("left"))
+        if lower is None:
+            lower = parts.select("gram", (F.col("own") + F.col("left") / 256).alias("p"))
+        else:
+            shorter = F.col("gram").bitwiseAND((1 << KEY_BITS * (length - 1)) - 1)
+            below = lower.select(F.col("gram").alias("shorter"), F.col("p").alias("below"))
+            lower = parts.withColumn("shorter", shorter).join(below, "shorter").select("gram", (F.col("own") + F.col("left") * F.col("below")).alias("p"))
+    return lower
+
+
+def write_model(docs: DataFrame, text_col: str = "text") -> str:
+    """Fit the model to all texts; returns the folder of its files, each a sorted range of keys."""
+    model = materialize(smoothed(count_grams(docs, text_col)), "gram-probabilities")
+    folder = work_folder(docs.sparkSession, "language-model")
+    files = 1 + model.count() // MODEL_FILE_GRAMS
+    model.select("gram", (-F.log("p")).cast("float").alias("surprise")).repartitionByRange(files, "gram").sortWithinPartitions("gram").write.parquet(folder)
+    return folder
+
+
+_files: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _model_file(fs: pyarrow.fs.FileSystem, path: str) -> tuple[np.ndarray, np.ndarray]:
+    if path in _files:
+        return _files[path]
+    table = pq.read_table(path, filesystem=fs)
+    found = table.column("gram").to_numpy(), table.column("surprise").to_numpy()
+    if len(_files) >= KEPT_FILES:
+        _files.pop(next(iter(_files)))
+    _files[path] = found
+    return found
+
+
+def look_up(keys: np.ndarray, fs: pyarrow.fs.FileSystem, paths: list[str]) -> np.ndarray:
+    """Each n-gram's surprise in nats, one model file at a time."""
+    found = np.zeros(len(keys))
+    for path in paths:
+        grams, surprise = _model_file(fs, path)
+        if len(grams):
+            at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
+            found += np.where(grams[at] == keys, surprise[at], 0)
+    return found
 
 
 def score_texts(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
-    """The ``keep`` columns with rule counts, ``n_grams`` (distinct words and word pairs) and
-    ``surprise`` (their mean negative log probability in nats, the logarithm of the perplexity)."""
-    size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
-    packed = pack_grams(docs, 1 + size // RANGE_TEXT, keep, text_col)
+    """The ``keep`` columns with rule counts and ``surprise``: the negative log probability of the
+    text in nats, divided by its words (the logarithm of the perplexity per word)."""
+    folder = write_model(docs, text_col)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = pyarrow.fs.FileSystem.from_uri(folder)
+        paths = sorted(f.path for f in fs.get_file_info(pyarrow.fs.FileSelector(root)) if f.base_name.startswith("part-"))
+        for batch in batches:
+            for first, end, data, bounds in tb.text_blocks(batch.column(len(keep)), BLOCK_TEXT):
+                rules = text_rules(data, bounds)
+                sums = np.concatenate([[0], np.cumsum(look_up(gram_keys(data, bounds), fs, paths))])
+                surprise = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(rules["n_words"], 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(k).slice(first, end - first) for k in range(len(keep))]
+                    + [pa.array(rules[c], pa.int64()) for c in RULE_COLUMNS] + [pa.array(surprise)], names=[*keep, *RULE_COLUMNS, "surprise"])
+
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
-                       + [f"{c} long" for c in (*RULE_COLUMNS, "n_grams", "n_new")] + ["gain double"])
-    scored = materialize(packed.groupBy("part").applyInArrow(count_range, GAINS).groupBy("block").applyInArrow(add_gains, schema), "quality-scores")
-    entries, grams = scored.agg(F.sum("n_grams"), F.sum("n_new")).first()
-    unseen = float(np.log(((entries or 0) + UNSEEN * (grams or 0) or 1) / UNSEEN))
-    return scored.withColumn("surprise", F.lit(unseen) - F.col("gain") / F.greatest("n_grams", F.lit(1))).drop("n_new", "gain")
+                       + [f"{c} long" for c in RULE_COLUMNS] + ["surprise double"])
+    return materialize(docs.select(*keep, F.col(text_col).cast("string").alias("__text")).mapInArrow(score, schema), "quality-scores")
 
 
 def dense_ranges(counts: np.ndarray) -> list[tuple[int, int]]:
@@ -252,7 +222,6 @@ def perplexity_bands(scored: DataFrame, lang_col: str) -> DataFrame:
         at = table.column("bin").to_numpy()
         found = dense_ranges(np.bincount(at - at.min(), weights=table.column("count").to_numpy()))
         lows = [float(at.min() + a) * BIN_WIDTH for a, _ in found]
-        lows[:1] = [-np.inf] * len(lows[:1])
         highs = [float(at.min() + b + 1) * BIN_WIDTH for _, b in found]
         return pa.table({"band_lang": table.column("band_lang")[:1], "lows": pa.array([lows], pa.list_(pa.float64())),
                          "highs": pa.array([highs], pa.list_(pa.float64()))})
@@ -266,8 +235,8 @@ def judge_quality(docs: DataFrame, *, id_col: str = "doc_id", lang_col: str = "l
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     scored = score_texts(docs, [id_col, lang_col], text_col).withColumn("base_failed", failed)
     bands = materialize(perplexity_bands(scored.where(~F.col("base_failed")), lang_col), "quality-bands")
-    slack = F.lit(LEAST_WIDTH) + F.lit(SHORT_TEXT_WIDTH) / F.sqrt(F.greatest("n_grams", F.lit(1)))
-    usual = F.exists(F.arrays_zip("lows", "highs"), lambda r: F.col("surprise").between(r["lows"] - slack, r["highs"] + slack))
+    slack = F.lit(SHORT_TEXT_WIDTH) / F.sqrt(F.greatest("n_words", F.lit(1)))
+    usual = F.exists(F.arrays_zip("lows", "highs"), lambda r: F.col("surprise").between(r["lows"] - LOW_WIDTH - slack, r["highs"] + slack))
     return (scored.join(broadcast_if_small(bands, MAX_BROADCAST_IDS), F.col(lang_col).eqNullSafe(F.col("band_lang")), "left")
             .withColumn("kept", ~F.col("base_failed") & ((F.coalesce(F.size("lows"), F.lit(0)) <= 0) | usual))
             .select(id_col, *RULE_COLUMNS, "base_failed", "kept", F.exp("surprise").alias("perplexity"), lang_col))

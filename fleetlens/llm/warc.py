@@ -69,23 +69,24 @@ def record(headers: dict[str, object], block: bytes) -> bytes:
 def page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, serial: int,
                  segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
     """All records of one page."""
-    name = f"<urn:x-page:{page_id}:{serial}>"
-    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    sha1 = hashlib.sha1(payload)
+    name = f"<urn:x-page:{page_id}:{sha1.hexdigest()}>"
+    digest = base64.b32encode(sha1.digest()).decode()
     target = (url or "about:blank").replace("\r", "%0D").replace("\n", "%0A")
-    common = {"WARC-Date": DATE, "WARC-Target-URI": target, "X-Page-ID": page_id, "WARC-Payload-Digest": f"sha1:{digest}",
+    common = {"WARC-Date": DATE, "WARC-Target-URI": target, "X-Page-ID": page_id, "X-Row": serial, "WARC-Payload-Digest": f"sha1:{digest}",
               "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
         block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         yield record({"WARC-Type": "revisit", "WARC-Record-ID": name, "WARC-Profile": profile,
-                      "WARC-Refers-To": f"<urn:x-page:{refers_to}>", **common}, block)
+                      "WARC-Refers-To": f"<urn:x-page:{refers_to}:{sha1.hexdigest()}>", **common}, block)
         return
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[k:k + segment_bytes] for k in range(0, len(block), segment_bytes)]
     yield record({"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Segment-Number": 1 if len(parts) > 1 else None, **common}, parts[0])
     for k, part in enumerate(parts[1:], 2):
-        yield record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:x-page:{page_id}:{serial}:{k}>", "WARC-Date": DATE,
-                      "WARC-Target-URI": target, "WARC-Segment-Origin-ID": name, "WARC-Segment-Number": k,
+        yield record({"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{serial}:{k}>", "WARC-Date": DATE,
+                      "WARC-Target-URI": target, "WARC-Segment-Origin-ID": name, "X-Row": serial, "WARC-Segment-Number": k,
                       "WARC-Segment-Total-Length": len(block) if k == len(parts) else None}, part)
 
 
@@ -153,7 +154,8 @@ def read_segments(files: DataFrame, folder: str) -> DataFrame:
                     for h, block in records_in(stream):
                         digest = h.get("WARC-Payload-Digest")
                         own, total = h.get("X-Page-ID"), h.get("WARC-Segment-Total-Length")
-                        rows.append((h.get("WARC-Segment-Origin-ID", h["WARC-Record-ID"]), h["WARC-Type"], int(own) if own else None,
+                        # A page that was archived twice has two records of one name; its row tells them apart.
+                        rows.append((f'{h.get("WARC-Segment-Origin-ID", h["WARC-Record-ID"])}{h["X-Row"]}', h["WARC-Type"], int(own) if own else None,
                                      page(h.get("WARC-Refers-To")), base64.b32decode(digest[5:]).hex() if digest else None,
                                      int(h.get("WARC-Segment-Number", 0)), int(total) if total else None, block))
                         held += len(block)
@@ -163,7 +165,8 @@ def read_segments(files: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return files.select("file").repartition("file").mapInArrow(read, SEGMENTS)
+    # A given number of partitions stays; small ones would otherwise be merged into a single task.
+    return files.select("file").repartition(max(1, files.count()), "file").mapInArrow(read, SEGMENTS)
 
 
 def reassemble(segments: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from fleetlens.llm.components import connected_components
+from fleetlens.operators.components import connected_components
 from fleetlens.llm.ngram_join import keep_one_per_class, similar_classes
 
 
@@ -60,3 +60,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{k: 0 for k in range(61)}, **{100 + k: 100 for k in range(50)}, 999: 100, 500: 500, 501: 500}
     assert connected_components(links.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_stay(documents):
+    text = " ".join(f"w{k}" for k in range(40))
+    table = documents([(1, text), (2, text), (None, text), (None, None), (3, "other words")]).withColumnRenamed("doc_id", "key")
+    found = sorted((tuple(r) for r in similar_classes(table, id_col="key").collect()), key=repr)
+    assert [r[2] for r in found if r[0] is None] == [None, None]
+    kept = keep_one_per_class(table, id_col="key").collect()
+    assert sorted(r.key for r in kept if r.key is not None) == [1, 3] and len(kept) == 4

@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fleetlens.llm import mixing, token_records, url_rules, warc
@@ -24,6 +25,30 @@ def test_mix_reaches_targets_and_repeats_itself(documents):
     assert mixing.mix_sources(documents(rows).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_very_large_document_does_not_move_its_source_off_target(documents, seed):
+    rng = np.random.default_rng(seed)
+    rows = [(seed * 10_000 + k, "w " * int(n), "en", "ab"[k % 2]) for k, n in enumerate(rng.integers(1, 60, 1200))]
+    rows += [(-1 - seed, "w " * 4500, "en", "a"), (None, "w w", "en", "b"), (None, "w", "en", "b")]
+    mixed = mixing.mix_sources(documents(rows)).collect()
+    assert len(mixed) == len(rows)
+    for source in "ab":
+        own = [r for r in mixed if r.source == source]
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 0.01 * own[0].target
+
+
+def test_rounding_keeps_every_expected_share():
+    rng = np.random.default_rng(5)
+    sizes, fraction = np.array([900, 300, 20, 5, 5, 1, 0]), np.array([0.3, 0.8, 0.5, 0.25, 0.9, 0.4, 0.6])
+    copies = np.zeros(len(sizes))
+    for _ in range(4000):
+        group = pd.DataFrame({"size": sizes, "draw": rng.integers(0, 1 << 62, len(sizes)), "fraction": fraction, "k": range(len(sizes))})
+        done = mixing.pivot(group).sort_values("k")
+        assert done["extra"].isna().sum() <= 1
+        copies += done["extra"].astype(float).fillna(done["fraction"]).to_numpy()
+    assert copies / 4000 == pytest.approx(fraction, abs=0.04)
+
+
 def test_targets_stop_at_three_times_the_size():
     assert mixing.fill_targets([100, 100, 10], [1, 2, 3]) == pytest.approx([60, 120, 30])
     assert mixing.fill_targets([0, 5], [1, 1]) == [0, 5]

@@ -56,11 +56,51 @@ def test_plain_rules_equal_brute_force(documents):
 
 def test_perplexity_rejects_noise_and_keeps_prose(documents):
     noise = " ".join(w + "%$&#"[k % 4] * 3 for k, w in enumerate(prose(7, 200).split()))
-    rows = [(k, prose(k, 150 + k)) for k in range(60)] + [(100, noise), (101, prose(101, 200).upper() + "!!")]
+    rows = [(k, prose(k, 150 + k)) for k in range(60)] + [(100, noise), (101, "ba " * 9 + "kolan " * 400 + prose(101, 9))]
     kept = {r.doc_id for r in quality.keep_good(documents(rows)).collect()}
     assert kept == set(range(60))
 
 
+def test_probabilities_equal_plain_kneser_ney(documents):
+    texts = [prose(k, 60) for k in range(12)] + ["é" * 9, "", "a"]
+    spot = 1 << quality.KEY_BITS
+    found = {r.gram: r.p for r in quality.smoothed(quality.count_grams(documents(list(enumerate(texts))), "text")).collect()}
+    counts = [{}]
+    for raw in (t.encode() for t in texts):
+        for k in range(len(raw)):
+            gram = tuple(b + 1 for b in raw[max(0, k - quality.ORDER + 1):k + 1])
+            gram = (0,) * (quality.ORDER - len(gram)) + gram
+            counts[0][gram] = counts[0].get(gram, 0) + 1
+    while len(next(iter(counts[-1]))) > 1:
+        shorter = {}
+        for gram in counts[-1]:
+            shorter[gram[1:]] = shorter.get(gram[1:], 0) + 1
+        counts.append(shorter)
+
+    def given(level, n):
+        n1, n2, n3, n4 = (list(counts[level].values()).count(k) for k in (1, 2, 3, 4))
+        once = n1 / (n1 + 2 * n2)
+        k, a, b = {1: (1, n1, n2), 2: (2, n2, n3)}.get(n, (3, n3, n4))
+        return min(max(k - (k + 1) * once * b / a if a else 0.0, 0.1 * k), 0.9 * k)
+
+    def probability(level, gram):
+        if level == len(counts):
+            return 1 / 256
+        after = [(g, n) for g, n in counts[level].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return probability(level + 1, gram[1:])
+        total, n = sum(n for _, n in after), counts[level].get(gram, 0)
+        left = sum(given(level, n) for _, n in after) / total
+        return (n - given(level, n) if n else 0) / total + left * probability(level + 1, gram[1:])
+
+    for gram in list(counts[0])[::40]:
+        key = sum(b * spot ** k for k, b in enumerate(reversed(gram)))
+        assert found[key] == pytest.approx(probability(0, gram), rel=1e-9)
+    assert len(found) == len(counts[0])
+    context = list(counts[0])[7][:-1]
+    assert sum(probability(0, (*context, b + 1)) for b in range(256)) == pytest.approx(1)
+
+
 def test_every_text_teaches_the_model(documents):
     shared = [(k, prose(k, 150)) for k in range(40)]
     capitals = [(k, prose(k, 150).upper()) for k in range(100, 120)]

@@ -50,7 +50,7 @@ MAX_BROADCAST_IDS = 1_000_000
 MODEL_FILE_GRAMS = 1_000_000
 # Model files that a worker keeps in memory; it reads the others again for each block.
 KEPT_FILES = 8
-BLOCK_TEXT = 8 << 20
+BLOCK_TEXT = 2 << 20
 
 _SYMBOL_MARKS = tb.byte_set(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 

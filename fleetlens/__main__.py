@@ -3,7 +3,7 @@
     python -m fleetlens <job> <data_dir> [--out FOLDER] [--show N] [--master URL]
 
 ``<job>`` is the name of a function in :mod:`fleetlens.plans.batch`,
-:mod:`fleetlens.plans.streams` or :mod:`fleetlens.plans.outputs` taking
+:mod:`fleetlens.plans.streams`, ``upkeep`` or ``outputs`` beside them, taking
 ``(spark, data_dir)``; archive jobs in :mod:`fleetlens.plans.ingest` take the
 archive root as ``data_dir``. The result is written as Parquet to ``--out``
 or its first rows are printed.
@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from fleetlens.plans import batch, ingest, outputs, streams
+from fleetlens.plans import batch, ingest, outputs, streams, upkeep
 from fleetlens.session import build_session
 
-MODULES = (batch, streams, outputs, ingest)
+MODULES = (batch, streams, upkeep, outputs, ingest)
 
 
 def find_job(name: str):

@@ -9,13 +9,17 @@ buckets, as in suffix-array construction by bucket-pointer refinement:
   gram at the same offset, so the picked places (one in about 85 bytes) stand for all windows.
 * A bucket with one member is settled: its windows occur once. A bucket whose members also
   agree on everything around the gram is settled too: its windows repeat.
-* Members of other buckets are refined. Their windows are dealt into cells by offset, and
-  each cell is bucketed by the longer string that its windows share, down to single windows.
+* Members of other buckets are refined. A place's bucket and the bucket of the place ``step``
+  bytes later together name its finer bucket, and these names are used again in the next step:
+  32 bytes become 64, 128 and ``CORE``. Windows are dealt into cells of neighbouring offsets and
+  grouped by the bucket of the ``CORE`` bytes they share; those still mixed are grouped one by
+  one, by the buckets of their own start and of the place 8 bytes later.
   Of members that are alike, which therefore repeat, only one goes on.
 
-Bucket names are 64-bit hashes of content, so a bucket is a shuffle key and partial counts
-combine before the shuffle; no task holds a whole bucket. A second 64-bit hash tells members
-apart, so strings count as equal on 128 bits.
+A bucket is named by a 64-bit hash of the two names it comes from, so equal strings have equal
+names everywhere: a later place's bucket is known wherever its text is, a name is a shuffle key,
+and partial counts combine before the shuffle. No task holds a whole bucket. A second hash, of
+all the text that a member covers, tells members apart.
 
 Null and short texts have no windows and stay whole. Ids name documents: rows that share one
 should hold the same text. Rows without an id are compared with nothing and stay whole.
@@ -24,7 +28,7 @@ should hold the same text. Rows without an id are compared with nothing and stay
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +40,11 @@ from fleetlens.session import broadcast_if_small, materialize
 
 LENGTH = 200
 GRAM = 32
-# Offsets per cell after each refinement; LENGTH - GRAM + 1 = 169 offsets at first.
-CELLS = (169, 13, 1)
+# How much later the second bucket lies in each refinement, and the length reached by them.
+STEPS = (32, 64, 64)
+CORE = GRAM + sum(STEPS)
+# Offsets per cell in each round of grouping: windows of a cell share GRAM, CORE and LENGTH bytes.
+CELLS = (LENGTH - GRAM + 1, LENGTH - CORE + 1, 1)
 SLICE = 1 << 20
 MAX_BROADCAST_IDS = 1_000_000
 MEMBERS = "bucket long, inner long, doc long, place long, near int, far int"
@@ -57,8 +64,10 @@ class Spans:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return tb.mix((self.sums[ends] - self.sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64))
 
-    def grams(self, size: int) -> np.ndarray:
-        h = self.sums[size:] - self.sums[:-size]
+    @cached_property
+    def grams(self) -> np.ndarray:
+        """Hash of the ``GRAM`` bytes from each place on."""
+        h = self.sums[GRAM:] - self.sums[:-GRAM]
         h *= self.inverses[:len(h)]
         h *= _U(0xD6E8FEB86659FD93)
         h ^= h >> _U(32)
@@ -66,6 +75,24 @@ class Spans:
         return h
 
 
+def finer(own: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Names of the buckets that members of bucket ``own`` followed by bucket ``later`` form."""
+    name = own * _U(0x9FB21C651E98DF25)
+    name ^= name >> _U(29)
+    name += later
+    name *= _U(0xD6E8FEB86659FD93)
+    name ^= name >> _U(32)
+    return name
+
+
+def core_buckets(spans: Spans) -> np.ndarray:
+    """Bucket of the ``CORE`` bytes from each place on, refined from gram buckets."""
+    buckets = spans.grams
+    for step in STEPS:
+        buckets = finer(buckets[:-step], buckets[step:])
+    return buckets
+
+
 def picked_grams(spans: Spans, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that pick the same gram: its place, the first and the last window.
 
@@ -73,7 +100,7 @@ def picked_grams(spans: Spans, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     n = len(ends) - LENGTH + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
-    low = spans.grams(GRAM) & ~_U((1 << 22) - 1)
+    low = spans.grams & ~_U((1 << 22) - 1)
     low |= np.arange(len(low), dtype=np.uint64)
     width, span = 1, LENGTH - GRAM + 1
     while width < span:
@@ -90,11 +117,16 @@ def picked_grams(spans: Spans, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def members(spans: Spans, places: np.ndarray, near: np.ndarray, far: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket and inner name of runs of windows that start ``near`` to ``far`` bytes before
-    their gram and share a cell. The bucket is the string common to all windows of the whole
-    cell; the inner name is all the text that the run's own windows cover."""
+    their gram and share a cell. The bucket is that of the string common to all windows of the
+    whole cell; the inner name is a hash of all the text that the run's own windows cover."""
     first = near // cell
     common = places - first * cell
-    bucket = spans.hashes(common, common + LENGTH - cell + 1) ^ tb.mix(first.astype(np.uint64) + _U(cell << 10))
+    if cell == CELLS[0]:
+        bucket = spans.grams[common]
+    else:
+        core = core_buckets(spans)
+        bucket = core[common] if cell == CELLS[1] else finer(core[common], core[common + LENGTH - CORE])
+    bucket = bucket ^ tb.mix(first.astype(np.uint64) + _U(cell << 10))
     inner = spans.hashes(places - far, places - near + LENGTH) * _U(3) ^ tb.mix((near * 256 + far).astype(np.uint64))
     return bucket.view(np.int64), tb.mix(inner).view(np.int64)
 
@@ -153,21 +185,21 @@ def pc_lengths(lists: pa.Array) -> np.ndarray:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Runs of windows that occur elsewhere, as ``(doc, start, end)`` of the bytes covered."""
     found, rows = [], first_members(docs)
-    for finer in (*CELLS[1:], None):
+    for cell in (*CELLS[1:], None):
         rows = materialize(rows, "repeats-members")
-        key = ["bucket"] if finer else ["bucket", "inner"]
+        key = ["bucket"] if cell else ["bucket", "inner"]
         buckets = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.min("inner").alias("low"), F.max("inner").alias("high")).where("n > 1")
         # As a table of its own, so that the join can split the members of a very large bucket over tasks.
         buckets = materialize(buckets.select(*key, (F.col("low") == F.col("high")).alias("alike")), "repeats-buckets")
         shared = materialize(rows.join(buckets, key), "repeats-shared")
         found.append(shared.where("alike"))
-        if finer:
+        if cell:
             # Members alike within a mixed bucket repeat as well; one of each kind goes on, to meet the others' windows.
             mixed = shared.where("not alike")
             kinds = materialize(mixed.groupBy("bucket", "inner").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "place", "near", "far")).alias("one")),
                                 "repeats-kinds")
             found.append(mixed.join(kinds.where("n > 1").select("bucket", "inner"), ["bucket", "inner"]))
-            rows = finer_members(docs, kinds.select("one.*"), finer)
+            rows = finer_members(docs, kinds.select("one.*"), cell)
     covers = [f.select("doc", (F.col("place") - F.col("far")).alias("start"), (F.col("place") - F.col("near") + LENGTH).alias("end")) for f in found]
     return reduce(DataFrame.union, covers)
 

@@ -36,6 +36,30 @@ def test_repeated_passages_equal_brute_force(documents):
     assert repeated_text.remove_repeats(documents(rows).limit(0)).count() == 0
 
 
+def test_buckets_of_later_places_name_equal_strings_alike():
+    text = np.frombuffer((prose(7, 90) + prose(8, 3) + prose(7, 90)).encode(), np.uint8)
+    found = repeated_text.core_buckets(repeated_text.Spans(text))
+    strings = [text[k:k + repeated_text.CORE].tobytes() for k in range(len(text) - repeated_text.CORE + 1)]
+    assert len(found) == len(strings)
+    assert len(set(zip(found.tolist(), strings))) == len(set(strings)) == len(set(found.tolist())) < len(strings)
+
+
+def test_passages_that_differ_near_their_ends_are_told_apart(documents):
+    """Shared strings of 199, 200 and 201 bytes, at different distances from other text."""
+    shared = prose(9, 60)
+    rows = [(i, prose(20 + i, i) + chr(65 + i) + shared[i % 7:i % 7 + size] + chr(75 + i) + prose(40 + i, 30)) for i, size in enumerate((199, 200, 201, 206, 199, 230))]
+    places = {}
+    for i, text in rows:
+        for k in range(len(text) - 199):
+            places.setdefault(text[k:k + 200], []).append((i, k))
+    gone = {i: set() for i, _ in rows}
+    for found in places.values():
+        for i, k in found if len(found) > 1 else []:
+            gone[i].update(range(k, k + 200))
+    got = {r.id: r.n_bytes - len(r.kept) for r in repeated_text.remove_repeats(documents(rows)).collect()}
+    assert got == {i: len(g) for i, g in gone.items()} and len(set(got.values())) > 2
+
+
 def test_plain_rules_equal_brute_force(documents):
     rows = [*ODD, (7, "one two\none two\n\n  \none  two\n#$ five"), (8, "a b c d e f a b c d e g"), (9, prose(6, 400))]
     got = {r.doc_id: r for r in quality.judge_quality(documents(rows)).collect()}

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +25,71 @@ from pyspark.sql import functions as F
 from fleetlens.llm import textbytes as tb
 
 WINDOW = 10
-MAX_ITEM_BYTES = 256 << 20
+# Their windows take about four times as much memory in every worker.
+MAX_ITEM_BYTES = 128 << 20
+
+
+@dataclass
+class SizedWindows:
+    """Distinct windows of one length: sorted hashes, where each one's words stand in the
+    normalised text, and its range in ``items``, the rows of the items that hold it."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+    items: np.ndarray
 
 
 class BenchmarkWindows:
-    """Windows of all items: for each length, sorted hashes with words and item ids."""
+    """Windows of all items, held in a few flat arrays over one copy of the normalised text."""
 
     def __init__(self, items: list[tuple[str, str]], window: int = WINDOW) -> None:
-        found: dict[int, dict[int, tuple[bytes, set[str]]]] = defaultdict(dict)
-        for first, end, data, bounds in tb.text_blocks(pa.array([t for _, t in items], pa.string())):
+        self.ids = [i for i, _ in items]
+        texts, found, length = [], defaultdict(list), 0
+        for first, _, data, bounds in tb.text_blocks(pa.array([t for _, t in items], pa.string())):
             words = tb.words_of(data, bounds, tb.ALPHANUMERIC, fold_case=True)
+            text, at = normalised(data, words)
             for size in {min(window, int(c)) for c in words.counts} - {0}:
                 hashes, starts = tb.window_hashes(words, size)
                 rows = words.rows[starts]
                 whole = (words.counts[rows] == size) | (size == window)
-                for h, s, r in zip(hashes[whole].tolist(), starts[whole].tolist(), rows[whole].tolist()):
-                    found[size].setdefault(h, (passage(data, words, s, size), set()))[1].add(items[first + r][0])
-        self.hashes = {size: np.array(sorted(w), dtype=np.uint64) for size, w in found.items()}
-        self.entries = {size: [w[h] for h in sorted(w)] for size, w in found.items()}
+                hashes, starts, rows = hashes[whole], starts[whole], rows[whole]
+                found[size].append((hashes, at[starts] + length, at[starts + size] - 1 + length, (rows + first).astype(np.int32)))
+            texts.append(text)
+            length += len(text)
+        self.text = np.concatenate(texts).tobytes() if texts else b""
+        self.sizes = {size: self._distinct(*(np.concatenate(c) for c in zip(*parts))) for size, parts in found.items()}
+
+    @staticmethod
+    def _distinct(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: np.ndarray) -> SizedWindows:
+        order = np.lexsort((items, hashes))
+        hashes, items = hashes[order], items[order]
+        new = np.diff(hashes, prepend=~hashes[:1]) != 0
+        own = new | (np.diff(items, prepend=-1) != 0)
+        keep = order[new]
+        return SizedWindows(hashes[new], starts[keep], ends[keep], np.append(np.cumsum(own)[new] - 1, own.sum()), items[own])
 
     def hits(self, data: np.ndarray, words: tb.Words) -> Iterator[tuple[int, int, set[str]]]:
         """Verified occurrences as ``(first word, length, items)``."""
-        for size, known in self.hashes.items():
+        for size, known in self.sizes.items():
             hashes, starts = tb.window_hashes(words, size)
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            for k in np.flatnonzero(known[at] == hashes).tolist():
-                text, items = self.entries[size][at[k]]
-                if passage(data, words, int(starts[k]), size) == text:
-                    yield int(starts[k]), size, items
+            if not len(known.hashes):
+                continue
+            at = np.minimum(np.searchsorted(known.hashes, hashes), len(known.hashes) - 1)
+            for k in np.flatnonzero(known.hashes[at] == hashes).tolist():
+                entry = at[k]
+                if passage(data, words, int(starts[k]), size) == self.text[known.starts[entry]:known.ends[entry]]:
+                    yield int(starts[k]), size, {self.ids[i] for i in known.items[known.bounds[entry]:known.bounds[entry + 1]].tolist()}
+
+
+def normalised(data: np.ndarray, words: tb.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The folded words, each followed by a space, and where each one starts (and the end)."""
+    lengths = words.ends - words.starts + 1
+    at = np.concatenate([[0], np.cumsum(lengths)])
+    text = np.append(tb.LOWER[data], np.uint8(0x20))[np.arange(at[-1]) + np.repeat(words.starts - at[:-1], lengths)]
+    text[at[1:] - 1] = 0x20
+    return text, at
 
 
 def passage(data: np.ndarray, words: tb.Words, first: int, size: int) -> bytes:

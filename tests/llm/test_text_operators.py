@@ -1,5 +1,6 @@
 """Each text operator against a plain version of the same rules, on small made-up rows."""
 
+import pickle
 import re
 
 import numpy as np
@@ -164,6 +165,35 @@ def test_decontamination(spark, documents):
     assert {r.doc_id for r in clean.collect()} == {i for i, _ in rows} - {10, 11}
 
 
+def test_benchmark_hits_equal_brute_force(documents):
+    """Random texts over few words, so that short items and windows meet often."""
+    rng = np.random.default_rng(3)
+    line = lambda n: "".join(w + rng.choice([" ", ", ", "\n", "-"]) for w in rng.choice(["Ab", "c", "é1", "D"], n))
+    items = [*((f"i{k}", line(int(rng.integers(0, 7)))) for k in range(12)), *((f"j{k % 9}", line(14)) for k in range(30)), ("none", None), (None, "zz yy"), ("blank", "?!")]
+    rows = [*ODD, *((10 + k, line(int(rng.integers(0, 60)))) for k in range(60)), (90, items[15][1] * 2), (90, "x ZZ yy")]
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
+    windows = [(i or "", w[k:k + 10]) for i, t in items for w in [words(t)] if w for k in range(max(1, len(w) - 9))]
+    expected = []
+    for i, text in rows:
+        own, hit, found = words(text), set(), set()
+        for item, window in windows:
+            for k in range(len(own) - len(window) + 1):
+                if own[k:k + len(window)] == window:
+                    hit.update(range(k, k + len(window)))
+                    found.add(item)
+        expected.append((i, len(own), len(hit), sorted(found)))
+    benchmark = documents([]).sparkSession.createDataFrame(items, "item_id string, text string")
+    got = [(r.doc_id, r.n_words, r.n_hit, r["items"]) for r in decontaminate.find_contamination(documents(rows), benchmark).collect()]
+    assert sorted(got) == sorted(expected) and any(e[2] for e in expected)
+    assert {r.n_hit for r in decontaminate.find_contamination(documents(rows), benchmark.limit(0)).collect()} == {0}
+
+
+def test_benchmark_windows_take_little_memory():
+    items = [(str(k), prose(k, 400)) for k in range(300)]
+    known = decontaminate.BenchmarkWindows(items)
+    assert len(pickle.dumps(known)) < 10 * sum(len(t) for _, t in items)
+
+
 def test_toxic_documents_are_found_in_held_out_rows(spark, documents):
     rows, labels = list(ODD), []
     for k in range(100, 500):

@@ -27,6 +27,26 @@ def curve_key(x: Column, y: Column) -> Column:
     return spaced(x).bitwiseOR(F.shiftleft(spaced(y), 1))
 
 
+def hilbert_key(x: Column, y: Column, levels: int = 19) -> Column:
+    """Place of a cell on the Hilbert curve over ``2 ** levels`` cells a side.
+
+    Unlike the Z-order curve it never jumps, so even a file of few rows covers one compact
+    area; it costs more for each row. Cells beyond the square, and missing ones, count as
+    those at its edge."""
+    def descend(at: Column, side: Column) -> Column:
+        right, up = at["x"] >= side, at["y"] >= side
+        quarter = F.when(right & up, 2).when(right, 3).when(up, 1).otherwise(0)
+        px, py = (F.when(far, at[c] - side).otherwise(at[c]) for c, far in (("x", right), ("y", up)))
+        # The two lower quarters are passed through turned, the right one also backwards.
+        return F.struct(F.when(up, px).when(right, side - 1 - py).otherwise(py).alias("x"),
+                        F.when(up, py).when(right, side - 1 - px).otherwise(px).alias("y"),
+                        (at["key"] * 4 + quarter).alias("key"))
+
+    inside = [F.greatest(F.lit(0).cast("long"), F.least(F.lit((1 << levels) - 1).cast("long"), c.cast("long"))).alias(n) for c, n in ((x, "x"), (y, "y"))]
+    sides = F.array(*[F.lit(1 << level).cast("long") for level in reversed(range(levels))])
+    return F.aggregate(sides, F.struct(*inside, F.lit(0).cast("long").alias("key")), descend, lambda at: at["key"])
+
+
 def cell_counts(points: DataFrame, cells_per_degree: int, *sums: str) -> DataFrame:
     """``cell_x, cell_y, points`` (and sums of ``sums``) of every cell that holds a point."""
     located = points.where("lon IS NOT NULL AND lat IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.geometry import double_text
 from fleetlens.functions.messages import encode_observation
 from fleetlens.functions.timefmt import LOCAL_OFFSET, iso_text, to_local
-from fleetlens.operators.pyramid import curve_key
+from fleetlens.operators.pyramid import hilbert_key
 from fleetlens.session import work_folder
 from fleetlens.sinks.files import replace_partitions, write_named_files
 from fleetlens.sources import feeds as F_
@@ -80,7 +80,7 @@ def observation_table_build(spark: SparkSession, data_dir: str, store: str | Non
     """
     rows = observations(spark, data_dir).select(
         "id", "batch_id", "created_at", "lon", "lat", F.to_date("created_at").alias("day"))
-    place = curve_key(F.floor(F.col("lon") * CURVE_CELLS), F.floor(F.col("lat") * CURVE_CELLS))
+    place = hilbert_key(F.floor((F.col("lon") + 180) * CURVE_CELLS), F.floor((F.col("lat") + 90) * CURVE_CELLS))
     folder = store or work_folder(spark, "observation_store")
     replace_partitions(rows.withColumn("place", place).repartitionByRange("day", "place"), folder, ["day"], ["place"])
     return spark.read.parquet(folder).select("id", "batch_id", "created_at", "lon", "lat", "day")

@@ -90,11 +90,12 @@ def test_small_view_reads_few_files(spark):
     west, south, east, north = box = (103.80, 1.30, 103.81, 1.31)
     read = rows = 0
     for group in (g for f in glob.glob(f"{store}/day=*/part-*.parquet") for g in _row_groups(f)):
-        bounds = {c["path_in_schema"]: c["statistics"] for c in group["columns"]}
+        # Only the coordinates: bounds of timestamp columns cannot be read here.
+        bounds = {c.path_in_schema: c.statistics for c in map(group.column, range(group.num_columns)) if c.path_in_schema in ("lon", "lat")}
         lon, lat = bounds["lon"], bounds["lat"]
-        rows += group["num_rows"]
-        if lon and lat and lon["min"] is not None and lon["min"] <= east and lon["max"] >= west and lat["min"] <= north and lat["max"] >= south:
-            read += group["num_rows"]
+        rows += group.num_rows
+        if lon and lat and lon.has_min_max and lon.min <= east and lon.max >= west and lat.min <= north and lat.max >= south:
+            read += group.num_rows
     assert read < 0.35 * rows
     view = outputs.observations_in_view(spark.read.parquet(store), *box)
     want = batch.point_coordinates(spark, SF).where(f"lon BETWEEN {west} AND {east} AND lat BETWEEN {south} AND {north}")
@@ -104,4 +105,4 @@ def test_small_view_reads_few_files(spark):
 
 def _row_groups(path):
     meta = pq.ParquetFile(path).metadata
-    return [meta.row_group(k).to_dict() for k in range(meta.num_row_groups)]
+    return [meta.row_group(k) for k in range(meta.num_row_groups)]

@@ -92,3 +92,12 @@ def test_curve_key_interleaves_bits(spark):
         x, y = x + P.CELL_ORIGIN, y + P.CELL_ORIGIN
         return sum((x >> k & 1) << 2 * k | (y >> k & 1) << 2 * k + 1 for k in range(31))
     assert all(r.k == plain(r.x, r.y) for r in cells.select("x", "y", P.curve_key(F.col("x"), F.col("y")).alias("k")).collect())
+
+
+def test_hilbert_key_moves_to_a_neighbour_at_every_step(spark):
+    cells = spark.range(256).selectExpr("id % 16 AS x", "id div 16 AS y")
+    path = cells.withColumn("key", P.hilbert_key(F.col("x"), F.col("y"), 4)).orderBy("key").collect()
+    assert [r.key for r in path] == list(range(256))
+    assert all(abs(a.x - b.x) + abs(a.y - b.y) == 1 for a, b in zip(path, path[1:]))
+    odd = spark.createDataFrame([(None, 3), (-9, 2 ** 62), (-2 ** 63, None)], "x long, y long")
+    assert all(0 <= r.key < 256 for r in odd.select(P.hilbert_key(F.col("x"), F.col("y"), 4).alias("key")).collect())

@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.session import materialize
+from fleetlens.session import materialize, setting
 
 # Largest number of groups whose centres are broadcast to the points.
 MAX_BROADCAST_GROUPS = 500_000
+# Tasks that fit the city-wide model read about two such files each.
+POINTS_PER_FILE = 500_000
+FIT_READ_BYTES = 8 << 20
 
 
 
@@ -91,18 +94,22 @@ def cluster_summary(assigned: DataFrame, key: str = "batch_id") -> DataFrame:
             .agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat"), F.count(F.lit(1)).alias("count")))
 
 
-def kmeans_global(pts: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 20) -> DataFrame:
+def kmeans_global(pts: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 20, points_per_file: int = POINTS_PER_FILE) -> DataFrame:
     """One k-means model over all located points (Spark ML, k-means|| initialisation):
-    ``cluster, lon, lat, count`` per centre."""
+    ``cluster, lon, lat, count`` per centre.
+
+    The positions are written once, in files of ``points_per_file``. Spark ML keeps each task's points
+    in memory, several times their stored size, so a task takes few files however many points there are."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    located = pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select("lon", "lat")
+    spark = pts.sparkSession
+    located = materialize(pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select("lon", "lat"), "kmeans_points", points_per_file)
     vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(located)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(vec)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", FIT_READ_BYTES):
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
+                       predictionCol="cluster").fit(vec)
     centres = model.clusterCenters()
-    spark = pts.sparkSession
     centre_df = spark.createDataFrame(
         [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)], "cluster int, lon double, lat double")
     sizes = model.transform(vec).groupBy("cluster").agg(F.count(F.lit(1)).alias("count"))

@@ -4,7 +4,10 @@ import random
 
 import numpy as np
 
-from fleetlens.operators.hotspots import cluster_summary, density_heatmap, kmeans_assign
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
+
+from fleetlens.operators.hotspots import cluster_summary, density_heatmap, kmeans_assign, kmeans_global
 
 
 def lloyd(points, ids, k, rounds):
@@ -65,3 +68,17 @@ def test_kmeans_without_broadcast_matches(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert shuffled == {r.id: r.cluster for r in kmeans_assign(df, "batch_id", 4, 5).collect()}
+
+
+def test_global_model_bounds_the_points_of_a_task(spark, monkeypatch):
+    points = spark.range(0, 1000, 1, 1).selectExpr("CAST(103 + id % 10 AS double) AS lon", "1 + id / 1000 AS lat")
+    read, fit = [], KMeans.fit
+
+    def watched(self, table):
+        read.extend(r["count"] for r in table.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, table)
+
+    monkeypatch.setattr(KMeans, "fit", watched)
+    rows = kmeans_global(points, k=3, points_per_file=100).collect()
+    assert sum(r["count"] for r in rows) == 1000
+    assert max(read) <= 200

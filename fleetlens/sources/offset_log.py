@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+# Records are read a few thousand at a time, so row groups are small: a range reads only those it meets.
+ROW_GROUP_BYTES = 1 << 20
 LOG_SCHEMA = "partition_id bigint, msg_offset bigint, broker_ts timestamp, value binary"
 ARROW_SCHEMA = pa.schema([("partition_id", pa.int64()), ("msg_offset", pa.int64()), ("broker_ts", pa.timestamp("us", "UTC")), ("value", pa.binary())])
 
@@ -32,7 +34,8 @@ def append_to_log(messages: DataFrame, log: str) -> str:
     """Add records to the log at ``log``; they are readable once their index is written."""
     part = f"{log}/records/{uuid.uuid4().hex}"
     columns = [F.col(c.split()[0]).cast(c.split()[1]) for c in LOG_SCHEMA.split(", ")]
-    messages.select(*columns).repartitionByRange("partition_id", "msg_offset").sortWithinPartitions("partition_id", "msg_offset").write.parquet(part)
+    ordered = messages.select(*columns).repartitionByRange("partition_id", "msg_offset").sortWithinPartitions("partition_id", "msg_offset")
+    ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(part)
     written = messages.sparkSession.read.schema(LOG_SCHEMA).parquet(part)
     index = written.groupBy("partition_id", F.col("_metadata.file_path").alias("file")).agg(
         F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"), F.count(F.lit(1)).alias("messages"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.messages import decode_messages
+from fleetlens.session import setting
 from fleetlens.sinks.files import read_or_empty
 from fleetlens.sources.offset_log import offset_log_stream
 
@@ -21,15 +22,21 @@ def replay_log(spark: SparkSession, log: str, base: str, limit: int = 3000, stop
     Each micro-batch writes its rows and, in ``base/progress``, the offsets it took, in folders
     named by its epoch; a repeated epoch overwrites its own."""
     def land(batch: DataFrame, epoch: int) -> None:
-        valid = decode_messages(batch).where("batch_id IS NOT NULL AND created_at IS NOT NULL")
-        valid.write.mode("overwrite").parquet(f"{base}/observations/epoch={epoch}")
-        landed = spark.read.parquet(f"{base}/observations/epoch={epoch}").groupBy("partition_id").agg(F.count(F.lit(1)).alias("landed"))
-        taken = batch.groupBy("partition_id").agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"),
-                                                  F.count(F.lit(1)).alias("messages"))
-        taken.join(landed, "partition_id", "left").fillna(0, ["landed"]).coalesce(1).write.mode("overwrite").parquet(f"{base}/progress/epoch={epoch}")
-
-    query = (offset_log_stream(spark, log, f"{base}/progress", limit).writeStream.foreachBatch(land)
-             .option("checkpointLocation", f"{base}/_checkpoint").start())
+        # An empty value decodes like a null one, but keeps its row for the account.
+        taken = decode_messages(batch.withColumn("value", F.coalesce("value", F.lit(b"")))).persist()
+        valid = F.col("batch_id").isNotNull() & F.col("created_at").isNotNull()
+        try:
+            taken.where(valid).write.mode("overwrite").parquet(f"{base}/observations/epoch={epoch}")
+            account = taken.groupBy("partition_id").agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"),
+                                                        F.count(F.lit(1)).alias("messages"), F.count_if(valid).alias("landed"))
+            account.coalesce(1).write.mode("overwrite").parquet(f"{base}/progress/epoch={epoch}")
+        finally:
+            taken.unpersist()
+
+    # The only shuffle is that of the account, a row for each topic partition.
+    with setting(spark, "spark.sql.shuffle.partitions", 1):
+        query = (offset_log_stream(spark, log, f"{base}/progress", limit).writeStream.foreachBatch(land)
+                 .option("checkpointLocation", f"{base}/_checkpoint").start())
     try:
         if stop_after is None:
             query.processAllAvailable()

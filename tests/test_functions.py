@@ -125,3 +125,10 @@ def test_refresh_counts_with_district_insert_time(spark):
     inserted = {r.name: r.created_at for r in spark.read.parquet(f"{folder}/districts.parquet").collect()}
     assert set(own) == set(snap)
     assert all(own[d].taxi_count == snap[d].taxi_count and own[d].created_at == inserted[d] for d in own)
+
+
+def test_a_message_is_parsed_once(spark):
+    messages = spark.createDataFrame([(0, 1, bytearray(b"{}"))], "partition_id int, msg_offset bigint, value binary")
+    located = decode_messages(messages).where("batch_id IS NOT NULL AND created_at IS NOT NULL AND lon > 0")
+    plan = located._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") + plan.count("JsonToStructs") == 1

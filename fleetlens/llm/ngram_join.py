@@ -35,13 +35,17 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import textbytes as tb
 from fleetlens.operators.components import connected_components
-from fleetlens.session import broadcast_if_small, materialize
+from fleetlens.session import broadcast_if_small, materialize, small_batches
 
 NGRAM = 5
 SIMILAR_PERCENT = 80
 # Slots of the count table behind the rare-first order.
 COUNT_SLOTS = 1 << 21
 MAX_BROADCAST_IDS = 1_000_000
+# Bytes of text that are cut into shingles at a time; the arrays made of them take over 50 times as much.
+BLOCK_TEXT = 1 << 19
+# Counters that the bitmaps of some rows are made from at a time.
+BITMAP_COUNTERS = 1 << 20
 # Cells of the bitmaps that candidates are compared on within the join, and before their whole sets travel.
 CELLS, FINE_CELLS = 1024, 4096
 # Preceding shared shingles that a row carries to tell whether a pair has met before.
@@ -83,8 +87,9 @@ def parity_bits(sets: np.ndarray, at: np.ndarray, cells: int) -> np.ndarray:
 
     Two rows' bits differ in no more cells than their sets differ in members."""
     out = np.empty((len(at) - 1, cells // 8), dtype=np.uint8)
-    for first in range(0, len(out), 1024):
-        end = min(first + 1024, len(out))
+    step = BITMAP_COUNTERS // cells
+    for first in range(0, len(out), step):
+        end = min(first + step, len(out))
         rows = np.repeat(np.arange(end - first), np.diff(at[first:end + 1]))
         cell = (sets[at[first]:at[end]] % _U(cells)).astype(np.int64)
         odd = np.bincount(rows * cells + cell, minlength=(end - first) * cells) & 1
@@ -98,7 +103,7 @@ def _count_shingles(docs: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNT_SLOTS, dtype=np.int64)
         for batch in batches:
-            for _, _, data, bounds in tb.text_blocks(batch.column(0)):
+            for _, _, data, bounds in tb.text_blocks(batch.column(0), BLOCK_TEXT):
                 slots = np.sort((shingle_sets(data, bounds, n)[0] >> _U(20)).astype(np.uint32) % np.uint32(COUNT_SLOTS))
                 cut = np.flatnonzero(np.r_[True, slots[1:] != slots[:-1]]) if len(slots) else np.zeros(0, np.int64)
                 total[slots[cut]] += np.diff(np.r_[cut, len(slots)])
@@ -117,7 +122,7 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, bounds in tb.text_blocks(batch.column(1)):
+            for first, end, data, bounds in tb.text_blocks(batch.column(1), BLOCK_TEXT):
                 sets, at = shingle_sets(data, bounds, n)
                 sums = [np.concatenate([[_U(0)], np.cumsum(h, dtype=np.uint64)]) for h in (sets, tb.mix(sets + _U(77)))]
                 keys = [(s[at[1:]] - s[at[:-1]]).view(np.int64) for s in sums]
@@ -134,7 +139,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int, table: Broadcast) -> DataFr
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, bounds in tb.text_blocks(batch.column(1)):
+            for first, _, data, bounds in tb.text_blocks(batch.column(1), BLOCK_TEXT):
                 sets, at = shingle_sets(data, bounds, n)
                 sizes = np.diff(at)
                 rows = np.repeat(np.arange(len(sizes)), sizes)
@@ -177,7 +182,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, bounds in tb.text_blocks(batch.column(1)):
+            for first, end, data, bounds in tb.text_blocks(batch.column(1), BLOCK_TEXT):
                 sets, at = shingle_sets(data, bounds, n)
                 column = pa.Array.from_buffers(pa.large_binary(), end - first,
                                                [None, pa.py_buffer((at * 8).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(sets))])
@@ -214,6 +219,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFr
     return materialize(joined.mapInArrow(verify, "a long, b long"), "join-links")
 
 
+@small_batches
 def similar_classes(docs: DataFrame, *, n: int = NGRAM, percent: int = SIMILAR_PERCENT,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``id``, ``size`` of its shingle set and ``component``, the

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm import textbytes as tb
-from fleetlens.session import broadcast_if_small, materialize, work_folder
+from fleetlens.session import BATCH_BYTES, broadcast_if_small, materialize, small_batches, work_folder
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -48,20 +48,25 @@ SHORT_TEXT_WIDTH, LOW_WIDTH = 6.0, 0.5
 
 MAX_BROADCAST_IDS = 1_000_000
 MODEL_FILE_GRAMS = 1_000_000
-# Model files that a worker keeps in memory; it reads the others again for each block.
+# Model files that a task keeps in memory; it reads the others again for each block.
 KEPT_FILES = 8
-BLOCK_TEXT = 2 << 20
+# Bytes of text at a time. Each block asks every model file, so a batch makes two blocks, not many.
+BLOCK_TEXT = BATCH_BYTES * 5 // 8
 
 _SYMBOL_MARKS = tb.byte_set(*((ord(c), ord(c)) for c in "#*$%&|<>"))
 
 
 def gram_keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The n-gram that ends at each byte, none reaching back beyond its text."""
-    at = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    keys = data.astype(np.int64) + 1
+    codes = data.astype(np.int64)
+    codes += 1
+    keys = codes.copy()
     for back in range(1, ORDER):
-        inside = np.flatnonzero(at >= back)
-        keys[inside] |= (data[inside - back].astype(np.int64) + 1) << (KEY_BITS * back)
+        keys[back:] |= codes[:-back] << (KEY_BITS * back)
+    # The first bytes of a text have fewer before them.
+    for place in range(ORDER - 1):
+        at = bounds[:-1][np.diff(bounds) > place] + place
+        keys[at] &= (1 << KEY_BITS * (place + 1)) - 1
     return keys
 
 
@@ -159,43 +164,54 @@ def write_model(docs: DataFrame, text_col: str = "text") -> str:
     return folder
 
 
-_files: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _model_file(fs: pyarrow.fs.FileSystem, path: str) -> tuple[np.ndarray, np.ndarray]:
-    if path in _files:
-        return _files[path]
-    table = pq.read_table(path, filesystem=fs)
-    found = table.column("gram").to_numpy(), table.column("surprise").to_numpy()
-    if len(_files) >= KEPT_FILES:
-        _files.pop(next(iter(_files)))
-    _files[path] = found
-    return found
-
-
-def look_up(keys: np.ndarray, fs: pyarrow.fs.FileSystem, paths: list[str]) -> np.ndarray:
-    """Each n-gram's surprise in nats, one model file at a time."""
-    found = np.zeros(len(keys))
-    for path in paths:
-        grams, surprise = _model_file(fs, path)
-        if len(grams):
-            at = np.minimum(np.searchsorted(grams, keys), len(grams) - 1)
-            found += np.where(grams[at] == keys, surprise[at], 0)
-    return found
-
-
+class ModelFiles:
+    """The model's files as one task reads them; their memory is free when the task ends."""
+
+    def __init__(self, folder: str):
+        self.fs, root = pyarrow.fs.FileSystem.from_uri(folder)
+        self.paths = sorted(f.path for f in self.fs.get_file_info(pyarrow.fs.FileSelector(root)) if f.base_name.startswith("part-"))
+        self.kept: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+    def read(self, path: str) -> tuple[np.ndarray, np.ndarray]:
+        if path in self.kept:
+            return self.kept[path]
+        table = pq.read_table(path, filesystem=self.fs)
+        found = table.column("gram").to_numpy(), table.column("surprise").to_numpy()
+        if len(self.kept) < KEPT_FILES:
+            self.kept[path] = found
+        return found
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Each n-gram's surprise in nats. A file is asked only for the different keys in its range."""
+        order = np.argsort(keys)
+        ordered = keys[order]
+        first = np.flatnonzero(np.diff(ordered, prepend=-1))
+        different = ordered[first]
+        del ordered
+        values = np.zeros(len(different))
+        for path in self.paths:
+            grams, surprise = self.read(path)
+            if len(grams):
+                low, high = np.searchsorted(different, grams[0]), np.searchsorted(different, grams[-1], side="right")
+                at = np.searchsorted(grams, different[low:high])
+                values[low:high] += np.where(grams[at] == different[low:high], surprise[at], 0)
+        found = np.empty(len(keys))
+        found[order] = np.repeat(values, np.diff(first, append=len(keys)))
+        return found
+
+
+@small_batches
 def score_texts(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns with rule counts and ``surprise``: the negative log probability of the
     text in nats, divided by its words (the logarithm of the perplexity per word)."""
     folder = write_model(docs, text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = pyarrow.fs.FileSystem.from_uri(folder)
-        paths = sorted(f.path for f in fs.get_file_info(pyarrow.fs.FileSelector(root)) if f.base_name.startswith("part-"))
+        model = ModelFiles(folder)
         for batch in batches:
             for first, end, data, bounds in tb.text_blocks(batch.column(len(keep)), BLOCK_TEXT):
                 rules = text_rules(data, bounds)
-                sums = np.concatenate([[0], np.cumsum(look_up(gram_keys(data, bounds), fs, paths))])
+                sums = np.concatenate([[0], np.cumsum(model.look_up(gram_keys(data, bounds)))])
                 surprise = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(rules["n_words"], 1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(k).slice(first, end - first) for k in range(len(keep))]

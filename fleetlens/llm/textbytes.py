@@ -82,7 +82,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, kept for the next block."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
+        size = max(n, min(2 * len(_powers[0]), BLOCK_BYTES + 1))
         grown = []
         for base in (_BASE, _INVERSE):
             steps = np.full(size, base, dtype=np.uint64)

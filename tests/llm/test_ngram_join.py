@@ -2,7 +2,11 @@
 
 import random
 
+import pyarrow as pa
+import pytest
+
 from fleetlens.operators.components import connected_components
+from fleetlens.llm import ngram_join, quality
 from fleetlens.llm.ngram_join import keep_one_per_class, similar_classes
 
 
@@ -69,3 +73,22 @@ def test_rows_without_an_id_stay(documents):
     assert [r[2] for r in found if r[0] is None] == [None, None]
     kept = keep_one_per_class(table, id_col="key").collect()
     assert sorted(r.key for r in kept if r.key is not None) == [1, 3] and len(kept) == 4
+
+
+@pytest.mark.parametrize("module, job", [(ngram_join, keep_one_per_class), (quality, quality.keep_good)])
+def test_long_texts_reach_workers_in_small_batches(documents, monkeypatch, module, job):
+    class Measured(Exception):
+        pass
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["n"])
+
+    def measure(df, name):
+        texts = df.sparkSession.range(0, 2000, 1, 1).selectExpr("repeat('long text ', 1000) AS text")
+        raise Measured([r.n for r in texts.mapInArrow(sizes, "n long").collect()])
+
+    monkeypatch.setattr(module, "materialize", measure)
+    with pytest.raises(Measured) as found:
+        job(documents([(1, "a few words")]))
+    assert sum(found.value.args[0]) >= 20_000_000 and max(found.value.args[0]) < 8_000_000

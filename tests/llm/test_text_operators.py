@@ -2,6 +2,7 @@
 
 import pickle
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -126,6 +127,19 @@ def test_probabilities_equal_plain_kneser_ney(documents):
     assert sum(probability(0, (*context, b + 1)) for b in range(256)) == pytest.approx(1)
 
 
+def test_keys_of_a_block_take_little_memory():
+    data, bounds = np.full(1_000_000, 97, np.uint8), np.arange(0, 1_000_001, 1000)
+    tracemalloc.start()
+    try:
+        keys = quality.gram_keys(data, bounds)
+        assert tracemalloc.get_traced_memory()[1] < 3.5 * keys.nbytes
+    finally:
+        tracemalloc.stop()
+    short = quality.gram_keys(np.frombuffer(b"abcdefgh", np.uint8), np.array([0, 0, 1, 3, 8]))
+    parts = [[k >> quality.KEY_BITS * back & 511 for back in range(quality.ORDER)] for k in short.tolist()]
+    assert ["".join(chr(c - 1) for c in reversed(p) if c) for p in parts] == ["a", "b", "bc", "d", "de", "def", "defg", "defgh"]
+
+
 def test_every_text_teaches_the_model(documents):
     shared = [(k, prose(k, 150)) for k in range(40)]
     capitals = [(k, prose(k, 150).upper()) for k in range(100, 120)]
